@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from spokeline.plans import baskets, customers, products, quality, stores
+from spokeline.plans import audits, baskets, behaviour, customers, inventory, products, quality, staff, stores, trends
 from tests.oracle import assert_same
 
 AS_OF = dt.date(2019, 6, 30)
@@ -41,6 +41,33 @@ CASES = {
     "ids_with_many_names": (quality.ids_with_many_names, {}, quality.IDS_WITH_MANY_NAMES_SQL),
     "names_with_many_ids": (quality.names_with_many_ids, {}, quality.NAMES_WITH_MANY_IDS_SQL),
     "duplicate_name_id_lists": (quality.duplicate_name_id_lists, {}, quality.DUPLICATE_NAME_ID_LISTS_SQL),
+    "referential_integrity_report": (audits.referential_integrity_report, {}, audits.REFERENTIAL_INTEGRITY_REPORT_SQL),
+    "orders_without_lines": (audits.orders_without_lines, {}, audits.ORDERS_WITHOUT_LINES_SQL),
+    "customers_without_orders": (audits.customers_without_orders, {}, audits.CUSTOMERS_WITHOUT_ORDERS_SQL),
+    "order_date_anomalies": (audits.order_date_anomalies, {}, audits.ORDER_DATE_ANOMALIES_SQL),
+    "duplicate_customer_candidates": (audits.duplicate_customer_candidates, {},
+                                      audits.DUPLICATE_CUSTOMER_CANDIDATES_SQL),
+    "product_name_year_mismatch": (audits.product_name_year_mismatch, {}, audits.PRODUCT_NAME_YEAR_MISMATCH_SQL),
+    "order_version_audit": (audits.order_version_audit, {}, audits.ORDER_VERSION_AUDIT_SQL),
+    "brand_name_collisions": (audits.brand_name_collisions, {}, audits.BRAND_NAME_COLLISIONS_SQL),
+    "customers_validate": (audits.customers_validate, {}, audits.CUSTOMERS_VALIDATE_SQL),
+    "stock_value_by_store": (inventory.stock_value_by_store, {}, inventory.STOCK_VALUE_BY_STORE_SQL),
+    "stock_outs_of_sellers": (inventory.stock_outs_of_sellers, {}, inventory.STOCK_OUTS_OF_SELLERS_SQL),
+    "dead_stock": (inventory.dead_stock, {}, inventory.DEAD_STOCK_SQL),
+    "stock_cover_days": (inventory.stock_cover_days, {}, inventory.STOCK_COVER_DAYS_SQL),
+    "brand_stock_turnover": (inventory.brand_stock_turnover, {}, inventory.BRAND_STOCK_TURNOVER_SQL),
+    "staff_sales_performance": (staff.staff_sales_performance, {}, staff.STAFF_SALES_PERFORMANCE_SQL),
+    "staff_hierarchy": (staff.staff_hierarchy, {}, staff.STAFF_HIERARCHY_SQL),
+    "monthly_store_revenue_growth": (trends.monthly_store_revenue_growth, {}, trends.MONTHLY_STORE_REVENUE_GROWTH_SQL),
+    "store_rolling_revenue": (trends.store_rolling_revenue, {}, trends.STORE_ROLLING_REVENUE_SQL),
+    "shipping_delay_stats": (trends.shipping_delay_stats, {}, trends.SHIPPING_DELAY_STATS_SQL),
+    "basket_size_distribution": (trends.basket_size_distribution, {}, trends.BASKET_SIZE_DISTRIBUTION_SQL),
+    "customer_category_mix": (behaviour.customer_category_mix, {}, behaviour.CUSTOMER_CATEGORY_MIX_SQL),
+    "customer_rfm_scores": (behaviour.customer_rfm_scores, {"as_of": AS_OF}, behaviour.CUSTOMER_RFM_SCORES_SQL),
+    "cohort_retention_monthly": (behaviour.cohort_retention_monthly, {}, behaviour.COHORT_RETENTION_MONTHLY_SQL),
+    "cross_store_customers": (behaviour.cross_store_customers, {}, behaviour.CROSS_STORE_CUSTOMERS_SQL),
+    "repeat_purchase_interval": (behaviour.repeat_purchase_interval, {}, behaviour.REPEAT_PURCHASE_INTERVAL_SQL),
+    "next_order_categories": (behaviour.next_order_categories, {}, behaviour.NEXT_ORDER_CATEGORIES_SQL),
 }
 
 
@@ -50,5 +77,5 @@ def test_matches_reference_sql(spark, request, dataset, name):
     folder = request.getfixturevalue(dataset)
     fn, params, sql = CASES[name]
     rows = assert_same(fn(spark, folder, **params), folder, sql)
-    if name != "ids_with_many_names":
+    if name not in ("ids_with_many_names", "product_name_year_mismatch"):
         assert rows > 0
