@@ -342,3 +342,20 @@ def order_lines_validate(spark: SparkSession, folder: str, output_dir: str | Non
     stored.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/lines_quarantine")
     stored.groupBy("reason").count().write.mode("overwrite").parquet(f"{out}/reason_counts")
     return stored
+
+
+ORDER_LINES_VALIDATE_SQL = """
+WITH l AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id, item_id, product_id, quantity, list_price, discount) AS copy
+  FROM order_items)
+SELECT order_id, item_id, product_id, quantity, list_price, discount,
+       CASE WHEN quantity IS NULL THEN 'null_quantity'
+            WHEN quantity <= 0 THEN 'non_positive_quantity'
+            WHEN list_price IS NULL THEN 'null_price'
+            WHEN discount IS NULL THEN 'null_discount'
+            WHEN discount < 0 OR discount > 1 THEN 'discount_out_of_range'
+            WHEN order_id NOT IN (SELECT order_id FROM store_orders) THEN 'unknown_order'
+            WHEN product_id NOT IN (SELECT product_id FROM products) THEN 'unknown_product'
+            WHEN copy > 1 THEN 'repeat' END AS reason
+FROM l
+"""

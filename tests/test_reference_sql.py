@@ -51,6 +51,7 @@ CASES = {
     "order_version_audit": (audits.order_version_audit, {}, audits.ORDER_VERSION_AUDIT_SQL),
     "brand_name_collisions": (audits.brand_name_collisions, {}, audits.BRAND_NAME_COLLISIONS_SQL),
     "customers_validate": (audits.customers_validate, {}, audits.CUSTOMERS_VALIDATE_SQL),
+    "order_lines_validate": (audits.order_lines_validate, {}, audits.ORDER_LINES_VALIDATE_SQL),
     "stock_value_by_store": (inventory.stock_value_by_store, {}, inventory.STOCK_VALUE_BY_STORE_SQL),
     "stock_outs_of_sellers": (inventory.stock_outs_of_sellers, {}, inventory.STOCK_OUTS_OF_SELLERS_SQL),
     "dead_stock": (inventory.dead_stock, {}, inventory.DEAD_STOCK_SQL),
