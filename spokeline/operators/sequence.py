@@ -45,3 +45,20 @@ def _join_on_nullable(left: DataFrame, right: DataFrame, entity: str, day: str)
     r = right.withColumnRenamed(entity, "_r_entity").withColumnRenamed(day, "_r_day")
     cond = left[entity].eqNullSafe(r["_r_entity"]) & (left[day] == r["_r_day"])
     return left.join(r, cond, "left").drop("_r_entity", "_r_day")
+
+
+def sequence_number(events: DataFrame, entity: str, day: str, tiebreak: str, name: str = "seq") -> DataFrame:
+    """Adds ``name``: 1, 2, ... per entity in (day, tiebreak) order, without a per-entity window.
+
+    The number is the entity's count of events on earlier days (a running sum
+    over one summary row per (entity, day)) plus the position within the day
+    (a window per (entity, day)).
+    """
+    per_day = events.groupBy(entity, day).agg(F.count(F.lit(1)).alias("_n"))
+    by_day = Window.partitionBy(entity).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.select(entity, day, F.coalesce(F.sum("_n").over(by_day), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(entity, day).orderBy(tiebreak)
+    ranked = events.withColumn("_pos", F.row_number().over(within))
+    return (_join_on_nullable(ranked, per_day, entity, day)
+            .withColumn(name, (F.col("_before") + F.col("_pos")).cast("bigint"))
+            .drop("_before", "_pos"))

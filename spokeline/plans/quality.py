@@ -22,7 +22,7 @@ GROUP BY product_id HAVING count(DISTINCT product_name) > 1
 """
 
 
-def _names_with_many_ids(products: DataFrame) -> DataFrame:
+def names_with_many_ids_of(products: DataFrame) -> DataFrame:
     return (products.where(F.col("product_name").isNotNull())
             .groupBy("product_name").agg(F.count_distinct("product_id").alias("id_count"))
             .where(F.col("id_count") > 1))
@@ -31,7 +31,7 @@ def _names_with_many_ids(products: DataFrame) -> DataFrame:
 def names_with_many_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Product names, as stored, that stand under more than one product id."""
     t = open_tables(spark, folder)
-    return _names_with_many_ids(t.products)
+    return names_with_many_ids_of(t.products)
 
 
 NAMES_WITH_MANY_IDS_SQL = """
@@ -46,7 +46,7 @@ def duplicate_name_id_lists(spark: SparkSession, folder: str) -> DataFrame:
     Ids sort as numbers (9 before 11); an id on two rows appears twice.
     """
     t = open_tables(spark, folder)
-    shared = _names_with_many_ids(t.products).select("product_name")
+    shared = names_with_many_ids_of(t.products).select("product_name")
     rows = t.products.select("product_name", "product_id").join(shared, "product_name", "left_semi")
     return (rows.groupBy("product_name")
             .agg(F.array_join(F.sort_array(F.collect_list("product_id")).cast("array<string>"), ",")
