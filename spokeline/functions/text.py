@@ -27,6 +27,18 @@ nfc = F.pandas_udf(_nfc_batch, StringType())
 nfc.__doc__ = "Unicode composed form (NFC) of a string column; NULL stays NULL."
 
 
+def _fold_batch(values: pd.Series) -> pd.Series:
+    def fold(v):
+        if not isinstance(v, str):
+            return v
+        return "".join(ch for ch in unicodedata.normalize("NFKD", v) if not unicodedata.combining(ch))
+    return values.map(fold)
+
+
+fold_accents = F.pandas_udf(_fold_batch, StringType())
+fold_accents.__doc__ = "The string with accents removed (compatibility decomposition, marks dropped)."
+
+
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -54,3 +66,8 @@ def email_key(col: str | Column) -> Column:
 def name_key(col: str | Column) -> Column:
     """Key under which names collide: NFC, trimmed, white space squeezed, lower case."""
     return F.lower(clean_name(col))
+
+
+def person_key(col: str | Column) -> Column:
+    """Key under which two spellings of a name match: accents folded, squeezed, lower-cased."""
+    return F.lower(squeeze_ws(fold_accents(_c(col))))
