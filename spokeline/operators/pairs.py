@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 
 
 def basket_items(lines: DataFrame, basket: str = "order_id", item: str = "product_id") -> DataFrame:
-    """``(basket, item, mult)``: lines per item within each basket."""
-    return lines.groupBy(basket, item).agg(F.count(F.lit(1)).alias("mult"))
+    """``(basket, item, mult)``: lines per item within each basket.
+
+    The lines are hash-partitioned by basket first: that partitioning also
+    satisfies the grouping by (basket, item) and the self-join on basket, so
+    one exchange of the lines serves the aggregate and both join sides.
+    """
+    return lines.repartition(basket).groupBy(basket, item).agg(F.count(F.lit(1)).alias("mult"))
 
 
 def line_pair_counts(lines: DataFrame, basket: str = "order_id", item: str = "product_id") -> DataFrame:
