@@ -294,7 +294,7 @@ report AS (
   FROM rep)
 """
 
-# Reference SQL with the parameters used in checks: as_of 2019-06-30, 18 months, 10000.
+# Reference SQL of the report dated 2019-06-30, with 18 months and 10000 as thresholds.
 CUSTOMER_REPORT_SQL = _REPORT_CTE + "SELECT * FROM report"
 
 CUSTOMER_SEGMENT_SUMMARY_SQL = _REPORT_CTE + """
