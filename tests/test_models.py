@@ -57,6 +57,25 @@ def test_kmeans_result_is_a_fixed_point(spark, sf001):
     d = np.sqrt(((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2))
     assert np.all(d[np.arange(len(ids)), labels] <= d.min(axis=1) + 1e-9)
     assert np.allclose([got[i][1] for i in ids], d[np.arange(len(ids)), labels], atol=1e-6)
+    cost = float((d[np.arange(len(ids)), labels] ** 2).sum())
+    assert cost <= 1.10 * min(_lloyd_cost(x, 5, seed) for seed in range(10))
+
+
+def _lloyd_cost(x, k, seed):
+    """Within-cluster squared distance of plain Lloyd iterations from a k-means++ start."""
+    rng = np.random.default_rng(seed)
+    centres = [x[rng.integers(len(x))]]
+    for _ in range(1, k):
+        d2 = ((x[:, None, :] - np.array(centres)[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+        centres.append(x[rng.choice(len(x), p=d2 / d2.sum())])
+    centres = np.array(centres)
+    for _ in range(300):
+        labels = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        new = np.array([x[labels == j].mean(axis=0) if np.any(labels == j) else centres[j] for j in range(k)])
+        if np.allclose(new, centres, atol=1e-12, rtol=0):
+            break
+        centres = new
+    return float(((x - centres[labels]) ** 2).sum())
 
 
 def _auc(scores, labels):
