@@ -17,6 +17,8 @@ from spokeline.sources.tables import RetailTables
 def orders_now(t: RetailTables, *columns: str) -> DataFrame:
     """Current orders (latest version per order_id) with the given columns."""
     cols = ["order_id", *[c for c in columns if c != "order_id"]]
+    if t.current is not None:
+        return t.current.select(*cols)
     return current_orders(t.store_orders, cols)
 
 

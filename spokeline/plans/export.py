@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.plans import baskets, customers, inventory, products, quality, staff, stores, trends
+from spokeline.operators.current import current_orders
 from spokeline.sources.outputs import run_folder
+from spokeline.sources.tables import DIMENSIONS, open_tables
 
 
 def snapshot_analyses(as_of: dt.date) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -46,17 +49,35 @@ def snapshot_analyses(as_of: dt.date) -> dict[str, Callable[[SparkSession, str],
 
 
 def analysis_results_export(spark: SparkSession, folder: str, output_dir: str | None = None,
-                            as_of: dt.date | None = None) -> DataFrame:
+                            as_of: dt.date | None = None, concurrent_jobs: int = 4) -> DataFrame:
     """Write every analysis of the snapshot in ``folder`` to ``output_dir/<analysis>`` as Parquet.
 
+    The snapshot is opened once for all analyses, and its current orders
+    (latest version per order_id) are collapsed once and written as the
+    ``current_orders`` table, which every analysis then reads instead of
+    shuffling all order versions again.  The analyses are independent Spark
+    jobs; up to ``concurrent_jobs`` of them are submitted at once from driver
+    threads so that small jobs share the executors instead of leaving them
+    idle one after another.  Each write is retried by Spark on its own when an
+    executor is lost.
+
     Returns one row per written table with its row count, read back from
     what was written.  ``as_of`` dates the customer report (default: today).
     """
     out = output_dir or run_folder(spark, "analysis_results_export")
-    written = []
-    for name, fn in snapshot_analyses(as_of or dt.date.today()).items():
-        fn(spark, folder).write.mode("overwrite").parquet(f"{out}/{name}")
-        written.append(name)
+    analyses = snapshot_analyses(as_of or dt.date.today())
+    t = open_tables(spark, folder)
+    current_orders(t.store_orders).write.mode("overwrite").parquet(f"{out}/current_orders")
+    t.current = spark.read.parquet(f"{out}/current_orders")
+    for name in DIMENSIONS:
+        t.dim(name)
+
+    def write(name: str) -> str:
+        analyses[name](spark, t).write.mode("overwrite").parquet(f"{out}/{name}")
+        return name
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        written = ["current_orders", *pool.map(write, analyses)]
     parts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), F.lit(f"{out}/{name}").alias("path"), "row_count")
              for name in written]

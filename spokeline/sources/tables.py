@@ -37,6 +37,9 @@ class RetailTables:
     folder: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
     _bounded: dict[str, bool] = field(default_factory=dict)
+    # Current orders already collapsed to one row per order_id (all columns),
+    # e.g. written once for many analyses; None means collapse on demand.
+    current: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         if name not in self.frames:
@@ -67,5 +70,8 @@ class RetailTables:
         return F.broadcast(df) if self.is_bounded(name, limit) else df
 
 
-def open_tables(spark: SparkSession, folder: str) -> RetailTables:
+def open_tables(spark: SparkSession, folder: str | RetailTables) -> RetailTables:
+    """The tables of the snapshot in ``folder``; an already opened snapshot is returned as it is."""
+    if isinstance(folder, RetailTables):
+        return folder
     return RetailTables(spark, folder)

@@ -155,3 +155,15 @@ def test_recommendations_hit_held_out_orders(spark, sf001):
         hits += bool(mine & items)
         base += bool(set(top) & items)
     assert hits / len(held) >= base / len(held) - 0.01
+
+
+def test_als_ids_round_trip_both_ways(spark):
+    big = 2 ** 40
+    keys = spark.createDataFrame([(big + 7,), (3,), (big,), (-big,)], "customer_id bigint")
+    for lo, hi in [(-big, big + 7), (3, 3)]:
+        ids = models.AlsIds(keys, "customer_id", "user", lo, hi)
+        inside = ids.to_als(keys)
+        if ids.dense is not None:
+            assert sorted(r.user for r in inside.collect()) == [0, 1, 2, 3]
+        back = ids.from_als(inside.select("user")).collect()
+        assert sorted(r.customer_id for r in back) == sorted(r.customer_id for r in keys.collect())

@@ -1,7 +1,10 @@
 """Entity resolution equals union-find over shared keys; the export writes every analysis."""
 
+import datetime as dt
 import unicodedata
 
+from pyspark.sql import functions as F
+
 from spokeline.plans import export, people
 from tests.oracle import duck_rows
 
@@ -45,8 +48,19 @@ def test_entity_resolution_matches_union_find(spark, odd):
     assert any(size > 1 for _, size in got.values())
 
 
+def _rounded(df):
+    """Doubles rounded, so sums taken in another order still compare equal."""
+    return df.select(*[F.round(f.name, 6).alias(f.name) if f.dataType.typeName() == "double" else F.col(f.name)
+                       for f in df.schema.fields])
+
+
 def test_export_writes_each_analysis(spark, sf001, tmp_path):
-    listed = {r.table_name: r.row_count for r in export.analysis_results_export(spark, sf001, str(tmp_path)).collect()}
-    assert set(listed) == set(export.snapshot_analyses(None))
+    listed = {r.table_name: r.row_count for r in export.analysis_results_export(spark, sf001, str(tmp_path), as_of=dt.date(2019, 6, 30)).collect()}
+    analyses = export.snapshot_analyses(dt.date(2019, 6, 30))
+    assert set(listed) == {"current_orders", *analyses}
     assert all(n > 0 for name, n in listed.items() if name != "ids_with_many_names")
     assert listed["brand_units"] == spark.read.parquet(str(tmp_path / "brand_units")).count()
+    for name, fn in analyses.items():
+        written = _rounded(spark.read.parquet(str(tmp_path / name)))
+        direct = _rounded(fn(spark, sf001))
+        assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0, name
