@@ -8,6 +8,8 @@ never one giant group.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,22 +52,30 @@ def _reference_check(t: RetailTables, child: str, col: str, parent: str, pcol: s
     return summary, missing.select("value")
 
 
-def referential_integrity_report(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+def referential_integrity_report(spark: SparkSession, folder: str, quarantine_dir: str | None = None,
+                                 concurrent_jobs: int = 4) -> DataFrame:
     """Rows whose reference points at nothing, for every foreign key among the retail tables.
 
     The offending rows of each reference (NULL or unknown value) are written
     to ``quarantine_dir/<table>.<column>`` as Parquet; by default a fresh run
-    folder under the shared checkpoint root.
+    folder under the shared checkpoint root.  The quarantine writes are
+    independent jobs; up to ``concurrent_jobs`` run at once.
     """
     t = open_tables(spark, folder)
     out = quarantine_dir or run_folder(spark, "referential_integrity")
-    parts = []
-    for child, col, parent, pcol in REFERENCES:
+    for name in {child for child, *_ in REFERENCES} | {parent for _, _, parent, _ in REFERENCES}:
+        t.table(name)
+
+    def check(reference: tuple[str, str, str, str]) -> DataFrame:
+        child, col, parent, pcol = reference
         summary, missing = _reference_check(t, child, col, parent, pcol)
         bad = t.table(child).join(missing.withColumnRenamed("value", col), col, "left_semi")
         bad = bad.unionByName(t.table(child).where(F.col(col).isNull()))
         bad.write.mode("overwrite").parquet(f"{out}/{child}.{col}")
-        parts.append(summary)
+        return summary
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        parts = list(pool.map(check, REFERENCES))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
