@@ -33,12 +33,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and state, as the cluster names it.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (a local run) a fresh local folder is created and recorded in the session
-    so that later calls agree.
+    Reads ``spark.checkpoint.dir`` from the session.  Only a local session may
+    leave it unset: then a fresh local folder is created and recorded in the
+    session so that later calls agree.  On a cluster a machine-local folder
+    would lose data, so an unset folder is an error there.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share (master is {master})")
         root = tempfile.mkdtemp(prefix="spokeline-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.session import checkpoint_root
 
@@ -17,3 +17,14 @@ from spokeline.session import checkpoint_root
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/spokeline/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new shared folder and read back.
+
+    Cuts the lineage: later steps, and retries after a lost executor, read the
+    table instead of computing it again.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
