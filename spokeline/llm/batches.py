@@ -28,11 +28,12 @@ def pieces(batch: pa.RecordBatch, text: str, limit: int = PIECE_BYTES) -> Iterat
 
 def with_text_columns(df: DataFrame, text: str, fields: Sequence[T.StructField],
                       make: Callable[[pa.RecordBatch, list[bytes]], Sequence],
-                      keep: Sequence[str] | None = None) -> DataFrame:
+                      keep: Sequence[str] | None = None, reads: Sequence[str] = ()) -> DataFrame:
     """``df`` with the columns ``fields`` that ``make`` derives from the texts.
 
     ``make`` gets a piece of the table and its texts and returns one array or
-    list per field.  ``keep`` names the columns to carry along (default: all).
+    list per field.  ``keep`` names the columns to carry along (default: all),
+    ``reads`` those that ``make`` needs besides.
     A column of the input with the name of a new one is replaced, as by
     ``withColumn``.
     """
@@ -50,4 +51,4 @@ def with_text_columns(df: DataFrame, text: str, fields: Sequence[T.StructField],
                 old = [part.column(part.schema.get_field_index(c)) for c in kept]
                 yield pa.RecordBatch.from_arrays(old + made, names=kept + [f.name for f in fields])
 
-    return df.select(*dict.fromkeys([*kept, text])).mapInArrow(run, schema)
+    return df.select(*dict.fromkeys([*kept, *reads, text])).mapInArrow(run, schema)

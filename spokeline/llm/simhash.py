@@ -8,6 +8,7 @@ differ in few bits.  Documents whose fingerprints differ in at most
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +102,7 @@ def linked_fingerprints(spark: SparkSession, prints: DataFrame, max_bits: int) -
     schema = "a long, b long"
     out = spark.createDataFrame([], schema)
     for part in done:
-        out = out.union(part.repartition("key").sortWithinPartitions("key").mapInArrow(_group_links, schema))
+        out = out.union(part.repartition("key").sortWithinPartitions("key").mapInArrow(partial(_group_links, max_bits=max_bits), schema))
     return out.distinct()
 
 
@@ -122,7 +123,7 @@ def _split(rows: DataFrame, width: int, max_bits: int) -> tuple[DataFrame, int]:
         size - min(b - a for a, b in zip(cuts, cuts[1:], strict=False)))
 
 
-def _group_links(batches: Iterator[pa.RecordBatch], max_bits: int = 3) -> Iterator[pa.RecordBatch]:
+def _group_links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
     """Links of each group of rows with one key; the rows come sorted by key."""
     left_key, left = np.empty(0, np.int64), np.empty(0, np.uint64)
 
