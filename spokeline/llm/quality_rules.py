@@ -119,9 +119,13 @@ def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
     ratios = log_ratios(docs, trusted, doc_id, text)
     table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
     total = F.aggregate("_grams", F.lit(0.0), lambda s, b: s + F.get(table, b))
-    return (with_ngrams(with_statistics(docs, text), "words", len(ratios))
-            .withColumn("log_ratio", F.when(F.size("_grams") > 0, total / F.size("_grams")).otherwise(F.lit(0.0)))
+    scored = with_ngrams(with_statistics(docs, text), "words", len(ratios)).withColumn(
+        "log_ratio", F.when(F.size("_grams") > 0, total / F.size("_grams")).otherwise(F.lit(0.0)))
+    made = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_ratio")
+    kept = [c for c in docs.columns if c.lower() not in (*made, "words", "base_failed", "kept")]
+    # A filter on the verdict would otherwise move below and compute everything anew for each use.
+    once = scored.select(*kept, F.explode_outer(F.array(F.struct(*made))).alias("_made"))
+    return (once.select(*kept, "_made.*")
             .withColumn("base_failed", (F.col("n_words") < min_words)
                         | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= threshold))
-            .drop("words", "_grams"))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= threshold)))
