@@ -8,6 +8,7 @@ in the raw corpus than among trusted documents scores low.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -15,11 +16,11 @@ SPACE = r"[ \t\n\x0B\f\r]+"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8
 
-# Hashed n-grams are the last characters of a word, alone and with those of the word before.
+# Hashed n-grams are the last characters of a word with those of the next one.
 ENDING = 2
 BUCKETS = 10_000
 # Mean log ratio per n-gram, in nats, from which a document is kept.
-THRESHOLD = -0.045
+THRESHOLD = -0.12
 # Trusted documents that the target multinomial is counted on.
 MAX_TRUSTED = 20_000
 # N-grams with the raw corpus's shares that smooth each bucket.
@@ -28,23 +29,19 @@ PRIOR = 100
 
 def words_of(text: str) -> Column:
     """The words of a text: runs of other characters than ASCII white space; null has none."""
-    return F.filter(F.split(F.coalesce(F.col(text).cast("string"), F.lit("")), SPACE), lambda w: w != "")
+    inner = F.btrim(F.coalesce(F.col(text).cast("string"), F.lit("")), F.lit(" \t\n\x0b\f\r"))
+    return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, SPACE))
 
 
-def _next(values: str, step: int) -> Column:
+def _with_next(values: str, step: int, combine: Callable[[Column, Column], Column]) -> Column:
     """Each value combined with the one ``step`` places on; null stands past the end."""
-    return F.zip_with(values, F.slice(values, step + 1, F.size(values)), lambda a, b: F.xxhash64(a, b))
+    return F.zip_with(values, F.slice(values, step + 1, F.size(values)), combine)
 
 
-def with_ngrams(docs: DataFrame, words: str, buckets: int) -> DataFrame:
-    """``docs`` with ``_grams``: buckets, from 0, of each word's ending and of each ending with the next one's.
-
-    The last ending is paired with the end of the text.
-    """
-    hashed = F.transform(words, lambda w: F.xxhash64(F.substring(w, -ENDING, ENDING)))
-    both = F.concat("_grams", _next("_grams", 1))
-    return (docs.withColumn("_grams", hashed)
-            .withColumn("_grams", F.transform(both, lambda h: F.pmod(h, F.lit(buckets)).cast("int"))))
+def _ngrams(words: str, buckets: int) -> Column:
+    """Buckets, from 0, of each word's ending with the next one's; the last is paired with the end of the text."""
+    return _with_next(words, 1, lambda a, b: F.pmod(F.xxhash64(
+        F.substring(a, -ENDING, ENDING), F.substring(b, -ENDING, ENDING)), F.lit(buckets)).cast("int"))
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -60,7 +57,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text
               .orderBy(F.xxhash64("_id"), "_id").limit(max_trusted).withColumn("_trusted", F.lit(1)))
     words = (docs.select(F.col(doc_id).alias("_id"), words_of(text).alias("_words"))
              .join(F.broadcast(target), "_id", "left"))  # at most max_trusted ids
-    grams = with_ngrams(words, "_words", buckets).select("_trusted", F.explode_outer("_grams").alias("bucket"))
+    grams = words.select("_trusted", F.explode_outer(_ngrams("_words", buckets)).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("target"))
     counts = [r for r in counts.collect() if r.bucket is not None]  # null: texts without words
     ratios = [0.0] * buckets
@@ -79,10 +76,10 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
            .withColumn("word_chars", F.char_length(F.array_join("words", "")).cast("long"))
            .withColumn("n_symbols", F.regexp_count(value, F.lit(SYMBOLS)).cast("long"))
            .withColumn("_lines", lines)
-           .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-           .withColumn("_windows", F.transform("words", lambda w: F.xxhash64(w))))
+           .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")))
+    out = out.withColumn("_windows", F.col("words"))
     for step in (1, 2, 4):  # hashes of 2, 4 and then WINDOW words
-        out = out.withColumn("_windows", _next("_windows", step))
+        out = out.withColumn("_windows", _with_next("_windows", step, lambda a, b: F.xxhash64(a, b)))
     whole = F.slice("_windows", 1, F.greatest(F.size("_windows") - (WINDOW - 1), F.lit(0)))
     out = out.withColumn("_windows", whole)
     out = out.withColumn("_placed", F.when(
@@ -118,9 +115,9 @@ def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
     """
     ratios = log_ratios(docs, trusted, doc_id, text)
     table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
-    total = F.aggregate("_grams", F.lit(0.0), lambda s, b: s + F.get(table, b))
-    scored = with_ngrams(with_statistics(docs, text), "words", len(ratios)).withColumn(
-        "log_ratio", F.when(F.size("_grams") > 0, total / F.size("_grams")).otherwise(F.lit(0.0)))
+    total = F.aggregate(_ngrams("words", len(ratios)), F.lit(0.0), lambda s, b: s + F.get(table, b))
+    scored = with_statistics(docs, text).withColumn(
+        "log_ratio", F.when(F.size("words") > 0, total / F.size("words")).otherwise(F.lit(0.0)))
     made = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_ratio")
     kept = [c for c in docs.columns if c.lower() not in (*made, "words", "base_failed", "kept")]
     # A filter on the verdict would otherwise move below and compute everything anew for each use.
