@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from spokeline.llm import decontaminate, mixing, quality_rules, simhash, token_files
+from spokeline.llm import (compression_classifier, decontaminate, language_crf, mixing, quality_rules, simhash,
+                           token_files)
 from spokeline.sources.outputs import run_folder
 
 END_ID = 2
@@ -69,3 +70,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One epoch of text in random order to which all sources contribute equally."""
     return mixing.mix(_table(spark, folder, "documents"))
+
+
+def _remainder(divisor: int) -> Column:
+    """A number below ``divisor`` that depends on the document's id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality; a third of the labels is held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(_remainder(3) != 1).select("doc_id", F.col("quality").alias("label"))
+    scored = compression_classifier.score_quality(docs, labels, keep=["doc_id"])
+    return scored.select("doc_id", (_remainder(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document; a fifth of the known languages is held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    labels = docs.where(_remainder(5) != 0).select("doc_id", F.col("lang").alias("label"))
+    found = language_crf.identify_languages(docs.drop("lang"), labels, keep=["doc_id"])
+    return found.select("doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score")
