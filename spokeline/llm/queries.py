@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from spokeline.llm import (compression_classifier, decontaminate, language_crf, mixing, quality_rules, simhash,
+from spokeline.llm import (compression_classifier, decontaminate, katz, language_crf, mixing, quality_rules, simhash,
                            token_files)
 from spokeline.sources.outputs import run_folder
 
@@ -91,3 +91,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     labels = docs.where(_remainder(5) != 0).select("doc_id", F.col("lang").alias("label"))
     found = language_crf.identify_languages(docs.drop("lang"), labels, keep=["doc_id"])
     return found.select("doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a backoff model; a seventh of the documents is held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (_remainder(7) != 2).alias("learn"))
+    scored = katz.score_texts(docs, "learn")
+    return scored.withColumn("held_out", _remainder(7) == 2)

@@ -14,11 +14,12 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, doc_id: s
     """
     ranked = labels.select(F.col(doc_id).alias("_id"), F.col(label).alias("_label")).dropna().distinct().withColumn(
         "_hash", F.xxhash64("_id"))
-    # Buckets keep the ranking of one label from falling to one task.
-    first = Window.partitionBy("_label", F.pmod("_hash", F.lit(64))).orderBy("_hash", "_id")
-    last = Window.partitionBy("_label").orderBy("_hash", "_id")
-    chosen = (ranked.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= per_label)
-              .withColumn("_n", F.row_number().over(last)).where(F.col("_n") <= per_label).select("_id", "_label"))
+    # A share of the hashes that holds about twice the documents wanted keeps the ranking small.
+    sizes = ranked.groupBy("_label").agg(F.count("*").alias("_size"))
+    share = F.pmod("_hash", F.lit(1 << 20)) * F.col("_size") <= 2.0 * (per_label + 50) * (1 << 20)
+    order = Window.partitionBy("_label").orderBy(F.pmod("_hash", F.lit(1 << 20)), "_id")
+    chosen = (ranked.join(sizes, "_label").where(share).withColumn("_n", F.row_number().over(order))
+              .where(F.col("_n") <= per_label).select("_id", "_label"))
     rows = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_id")
     return [(r[0], r[1].encode()) for r in rows.select("_label", "_text", "_id").orderBy("_id", "_label").toLocalIterator()
             if r[1]]

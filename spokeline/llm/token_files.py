@@ -46,8 +46,14 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Lower-case ASCII letters usually reach the vocabulary unchanged; then they need no other steps.
+        probe = ["the", "tokenizer", "qzxvkj"]
+        self.direct = all(self._direct(w) == self.tokenizer.encode(w, add_special_tokens=False).ids for w in probe)
         self.clear()
 
+    def _direct(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word)]
+
     def clear(self) -> None:
         self.index: dict[bytes, int] = {}
         self.ids = np.empty(1 << 16, np.uint32)
@@ -82,6 +88,9 @@ class WordTokenizer:
             if core and core != word and core.decode().isalpha():
                 parts[word] = (core, word[len(core):])
         base = dict.fromkeys(x for w in new for x in parts.get(w, (w,)))
+        plain = [w for w in base if w not in self.index and self.direct and w.isalpha() and w.islower()]
+        for word in plain:
+            self._add(word, self._direct(word.decode()))
         base = [w for w in base if w not in self.index]
         coded = self.tokenizer.encode_batch_fast([w.decode() for w in base], add_special_tokens=False)
         for word, got in zip(base, coded, strict=True):
