@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from spokeline.llm import (compression_classifier, decontaminate, katz, language_crf, mixing, quality_rules, simhash,
+from spokeline.llm import (compression_classifier, decontaminate, katz, language_crf, mixing, quality_rules, repeated_text, simhash,
                            token_files)
 from spokeline.sources.outputs import run_folder
 
@@ -98,3 +98,12 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", (_remainder(7) != 2).alias("learn"))
     scored = katz.score_texts(docs, "learn")
     return scored.withColumn("held_out", _remainder(7) == 2)
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without strings of 400 bytes that occur more than once."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = repeated_text.remove_repeats(docs, keep=["doc_id"])
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r.end - r.start)
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
