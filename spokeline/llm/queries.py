@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from spokeline.llm import (compression_classifier, decontaminate, katz, language_crf, mixing, quality_rules, repeated_text, simhash,
-                           token_files)
+from spokeline.llm import (compression_classifier, decontaminate, katz, language_crf, mixing, paragraphs,
+                           quality_rules, repeated_text, simhash, token_files)
 from spokeline.sources.outputs import run_folder
 
 END_ID = 2
@@ -107,3 +107,8 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r.end - r.start)
     return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share paragraphs or passages with others, and which of these to remove."""
+    return paragraphs.shared_passages(_table(spark, folder, "documents").select("doc_id", "text"))
