@@ -111,10 +111,10 @@ def find_units(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 def similar_lines(docs: DataFrame, units: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Links ``(a, b)`` between different lines with at least ``SIMILARITY`` of their word sequences in common.
 
-    In each band all lines are compared with the first one.  Those that differ
-    from it are compared among themselves in the next round, until none is left.
+    In each band every line is compared with the two of lowest and highest
+    hash, so the work grows with the lines and not with the pairs in a band.
+    Similar lines meet in several bands, with other partners in each.
     """
-    spark = docs.sparkSession
     lines = units.where("bands is not null").groupBy("unit").agg(
         F.min(F.struct("doc_id", "start", "n", "bands")).alias("at"))
     entries = lines.select("unit", F.posexplode("at.bands")).select("unit", F.xxhash64("pos", "col").alias("band"))
@@ -137,18 +137,12 @@ def similar_lines(docs: DataFrame, units: DataFrame, doc_id: str, text: str) ->
                                                  names=["unit", "grams"])
 
     sets = stored(texts.mapInArrow(cut, "unit long, grams array<long>").dropDuplicates(["unit"]), "paragraphs")
-    found = spark.createDataFrame([], "a long, b long")
-    while not entries.isEmpty():
-        first = entries.groupBy("band").agg(F.min("unit").alias("a"))
-        pairs = entries.join(first, "band").where("unit <> a")
-        checked = (pairs.select("a", "unit").distinct().join(sets.toDF("a", "left"), "a").join(sets, "unit")
-                   .withColumn("both", F.size(F.array_intersect("left", "grams")))
-                   .select("a", "unit", (F.col("both") >= SIMILARITY * (F.size("left") + F.size("grams") - F.col("both")))
-                           .alias("similar")))
-        checked = stored(checked, "paragraphs")
-        found = found.union(checked.where("similar").select("a", "unit"))
-        entries = stored(pairs.join(checked.where("not similar"), ["a", "unit"]).select("unit", "band"), "paragraphs")
-    return found.distinct()
+    ends = entries.groupBy("band").agg(F.array(F.min("unit"), F.max("unit")).alias("ends"))
+    pairs = entries.join(ends, "band").select("unit", F.explode("ends").alias("a")).where("unit <> a").distinct()
+    both = F.size(F.array_intersect("left", "grams"))
+    checked = (pairs.join(sets.toDF("a", "left"), "a").join(sets, "unit")
+               .select("a", "unit", both.alias("both"), (F.size("left") + F.size("grams")).alias("all")))
+    return checked.where(F.col("both") >= SIMILARITY * (F.col("all") - F.col("both"))).select("a", F.col("unit").alias("b"))
 
 
 def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from spokeline.llm.batches import pieces, with_text_columns
@@ -102,9 +103,14 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
             names=["key", "start", "n", "core", "whole"])
 
     found = _rows(docs, runs, "key long, start int, n int, core long, whole long")
-    twice = found.groupBy("core").agg(F.count("*").alias("count"), F.min("whole").alias("a"), F.max("whole").alias("b"))
-    twice = twice.where("count > 1").select("core", (F.col("a") != F.col("b")).alias("mixed"))
-    spots = stored(found.join(twice, "core").select("key", "start", "n", "mixed"), "repeats")
+    place = F.struct("key", "start")
+    kinds = found.groupBy("core", "whole").agg(F.count("*").alias("n_runs"), F.min(place).alias("first"))
+    cores = kinds.groupBy("core").agg(F.sum("n_runs").alias("total"), F.count("*").alias("kinds")).where("total > 1")
+    # Runs with all their text in common repeat as a whole; one of them stands for all against other runs.
+    known = kinds.join(cores.select("core", "kinds"), "core")
+    spots = stored(found.join(known, ["core", "whole"]).select(
+        "key", "start", "n", (F.col("n_runs") > 1).alias("repeated"),
+        ((F.col("kinds") > 1) & (F.col("first") == place)).alias("mixed")).where("repeated or mixed"), "repeats")
 
     # Where the text around a repeated core differs, each string is looked up by itself.
     def strings(part: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
@@ -122,7 +128,7 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     single = stored(_rows(docs.join(mixed, "key"), strings, "key long, start int, string long"), "repeats")
     again = single.groupBy("string").count().where("count > 1").select("string")
     single = single.join(again, "string").select("key", "start", F.lit(1).alias("n"))
-    return spots.where("not mixed").select("key", "start", "n").union(single).groupBy("key").agg(
+    return spots.where("repeated").select("key", "start", "n").union(single).groupBy("key").agg(
         F.collect_set(F.struct("start", "n")).alias("spots"))
 
 
@@ -142,16 +148,19 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spots = repeated_starts(docs.select(key.alias("key"), F.col(text).cast("string").alias("text")), length)
 
     def make(part: pa.RecordBatch, texts: list[bytes]) -> list[list]:
+        lengths = np.array([len(t) for t in texts], np.int64)
+        begins = np.cumsum(lengths) - lengths
+        spots = part["spots"]
+        first = np.repeat(begins, pc.fill_null(spots.value_lengths(), 0).to_numpy()) + spots.flatten().field("start").to_numpy()
+        end = first + spots.flatten().field("n").to_numpy() - 1 + length
+        size = int(lengths.sum()) + 1
+        gone = np.cumsum(np.bincount(first, minlength=size) - np.bincount(end, minlength=size)) > 0
         removed, kept = [], []
-        for own, data in zip(part["spots"].to_pylist(), texts, strict=True):
-            edge = np.zeros(len(data) + 1, np.int32)
-            for spot in own or ():
-                edge[spot["start"]] += 1
-                edge[spot["start"] + spot["n"] - 1 + length] -= 1
-            gone = np.cumsum(edge)[:-1] > 0
-            turns = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8)))
+        for begin, data in zip(begins, texts, strict=True):
+            own = gone[begin:begin + len(data)]
+            turns = np.flatnonzero(np.diff(np.r_[False, own, False].astype(np.int8)))
             removed.append([{"start": a, "end": b} for a, b in turns.reshape(-1, 2).tolist()])
-            kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes() if len(turns) else data)
+            kept.append(np.frombuffer(data, np.uint8)[~own].tobytes() if len(turns) else data)
         return [[len(t) for t in texts], removed, kept]
 
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
