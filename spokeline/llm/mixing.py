@@ -24,7 +24,7 @@ def source_rates(docs: DataFrame, weights: dict[str, float] | None, epochs: floa
     if weights is None:
         named = sizes.withColumn("weight", F.lit(1.0))
     else:
-        given = docs.sparkSession.createDataFrame(list(weights.items()), "_name string, weight double")
+        given = docs.sparkSession.createDataFrame([(k, float(w)) for k, w in weights.items()], "_name string, weight double")
         named = sizes.join(given, F.col("_source").cast("string") == F.col("_name"), "left").drop("_name")
     totals = named.agg(F.sum("size").alias("size"), F.sum(F.when(F.col("size") > 0, F.col("weight"))).alias("w")).first()
     share = F.col("weight") / F.lit(totals.w or 1.0)
