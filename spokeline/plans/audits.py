@@ -250,7 +250,7 @@ FROM d JOIN f USING (order_id) GROUP BY 1
 """
 
 _EMAIL_FORM = r"^[^@\s]+@[^@\s]*\.[^@\s]*$"
-_ZIP_FORM = r"^[0-9]{5}$"
+_ZIP_FORM = r"^[0-9]{5}\z"
 
 
 def validated_customers(t: RetailTables) -> DataFrame:
@@ -339,7 +339,7 @@ def order_lines_validate(spark: SparkSession, folder: str, output_dir: str | Non
     keepers = (lines.groupBy(*LINE_COLUMNS).agg(F.min("row_id").alias("row_id"))
                .select("row_id", F.lit(True).alias("kept")))
     orders = t.store_orders.select("order_id").distinct().withColumn("order_known", F.lit(True))
-    products = t.dim("products").select("product_id", F.lit(True).alias("product_known"))
+    products = t.table("products").select("product_id", F.lit(True).alias("product_known"))
     labelled = (lines.join(keepers, "row_id", "left")
                 .join(orders, "order_id", "left")
                 .join(products, "product_id", "left")

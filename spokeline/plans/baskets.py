@@ -31,8 +31,8 @@ def repeat_order_categories(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
     orders = orders_now(t, "customer_id", "order_date")
     later = orders.select("order_id").join(first_orders(orders), "order_id", "left_anti")
-    products = t.dim("products").select("product_id", "category_id")
-    categories = t.dim("categories").select("category_id", "category_name")
+    products = t.table("products").select("product_id", "category_id")
+    categories = t.table("categories").select("category_id", "category_name")
     return (t.order_items.select("order_id", "product_id")
             .join(later, "order_id")
             .join(products, "product_id").join(categories, "category_id")
@@ -54,7 +54,7 @@ GROUP BY c.category_name
 
 def _named_pairs(t: RetailTables) -> DataFrame:
     pairs = line_pair_counts(t.order_items.select("order_id", "product_id"))
-    names = t.dim("products").select("product_id", "product_name")
+    names = t.table("products").select("product_id", "product_name")
     n1 = names.select(F.col("product_id").alias("item1"), F.col("product_name").alias("product1"))
     n2 = names.select(F.col("product_id").alias("item2"), F.col("product_name").alias("product2"))
     return pairs.join(n1, "item1").join(n2, "item2")

@@ -22,12 +22,12 @@ def _known_orders(t: RetailTables, *columns: str) -> DataFrame:
 def customer_category_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer and category: net spend, its share of the customer's spend, and the top category."""
     t = open_tables(spark, folder)
-    products = t.dim("products").select("product_id", "category_id")
+    products = t.table("products").select("product_id", "category_id")
     lines = t.order_items.select("order_id", "product_id", line_revenue().alias("revenue")).join(products, "product_id")
     per_id = (lines.join(orders_now(t, "customer_id"), "order_id")
               .groupBy("customer_id", "category_id").agg(F.sum("revenue").alias("revenue")))
     per_id = known_customers(t, per_id)
-    per_name = (per_id.join(t.dim("categories").select("category_id", "category_name"), "category_id")
+    per_name = (per_id.join(t.table("categories").select("category_id", "category_name"), "category_id")
                 .groupBy("customer_id", "category_name").agg(F.sum("revenue").cast(SUM_TYPE).alias("revenue")))
     customer = Window.partitionBy("customer_id")
     ranked = customer.orderBy(F.desc_nulls_last("revenue"), "category_name")
@@ -203,9 +203,9 @@ def next_order_categories(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
     orders = orders_now(t, "customer_id", "order_date").where(F.col("customer_id").isNotNull())
     seq = _order_sequence(t, orders).where(F.col("prev_order_id").isNotNull()).select("order_id", "prev_order_id")
-    products = t.dim("products").select("product_id", "category_id")
+    products = t.table("products").select("product_id", "category_id")
     cats = (t.order_items.select("order_id", "product_id").join(products, "product_id")
-            .join(t.dim("categories").select("category_id", "category_name"), "category_id")
+            .join(t.table("categories").select("category_id", "category_name"), "category_id")
             .select("order_id", "category_name").distinct())
     prev = cats.select(F.col("order_id").alias("prev_order_id"), F.col("category_name").alias("from_category"))
     nxt = cats.select("order_id", F.col("category_name").alias("to_category"))

@@ -59,7 +59,7 @@ def store_retention(spark: SparkSession, folder: str, order_by: str = "percent")
     per_store = (orders_now(t, "customer_id", "store_id")
                  .groupBy("customer_id", "store_id").agg(F.count(F.lit(1)).alias("orders")))
     per_store = known_customers(t, per_store)
-    per_name = (per_store.join(t.dim("stores").select("store_id", "store_name"), "store_id")
+    per_name = (per_store.join(t.table("stores").select("store_id", "store_name"), "store_id")
                 .groupBy("customer_id", "store_name").agg(F.sum("orders").alias("orders")))
     repeat = F.col("orders") > 1
     out = per_name.groupBy("store_name").agg(

@@ -70,7 +70,7 @@ def analysis_results_export(spark: SparkSession, folder: str, output_dir: str |
     current_orders(t.store_orders).write.mode("overwrite").parquet(f"{out}/current_orders")
     t.current = spark.read.parquet(f"{out}/current_orders")
     for name in DIMENSIONS:
-        t.dim(name)
+        t.table(name)
 
     def write(name: str) -> str:
         analyses[name](spark, t).write.mode("overwrite").parquet(f"{out}/{name}")

@@ -19,9 +19,9 @@ RECENT_DAYS = 90
 def stock_value_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Per store and category: stocked products, units on hand and their catalog value."""
     t = open_tables(spark, folder)
-    products = t.dim("products").select("product_id", "category_id", "list_price")
-    categories = t.dim("categories").select("category_id", "category_name")
-    stores = t.dim("stores").select("store_id")
+    products = t.table("products").select("product_id", "category_id", "list_price")
+    categories = t.table("categories").select("category_id", "category_name")
+    stores = t.table("stores").select("store_id")
     return (t.stocks.join(products, "product_id").join(categories, "category_id", "left")
             .join(stores, "store_id", "left_semi")
             .groupBy("store_id", "category_name")
@@ -89,7 +89,7 @@ def dead_stock(spark: SparkSession, folder: str) -> DataFrame:
     sold = (t.order_items.select("order_id", "product_id")
             .join(orders_now(t, "store_id"), "order_id")
             .select("store_id", "product_id").distinct())
-    prices = t.dim("products").select("product_id", "list_price")
+    prices = t.table("products").select("product_id", "list_price")
     return (t.stocks.where(F.col("quantity") > 0)
             .join(sold, ["store_id", "product_id"], "left_anti")
             .join(prices, "product_id", "left")
@@ -132,15 +132,15 @@ def brand_stock_turnover(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
     orders = orders_now(t, "order_date")
     last_year = orders.select(F.max(F.year("order_date"))).scalar()
-    products = t.dim("products").select("product_id", "brand_id")
-    brands = t.dim("brands").select("brand_id")
+    products = t.table("products").select("product_id", "brand_id")
+    brands = t.table("brands").select("brand_id")
     sold = (t.order_items.select("order_id", "product_id", "quantity")
             .join(orders.where(F.year("order_date") == last_year).select("order_id"), "order_id")
             .join(products, "product_id").join(brands, "brand_id", "left_semi")
             .groupBy("brand_id").agg(F.sum("quantity").alias("units_sold")))
     held = (t.stocks.join(products, "product_id").join(brands, "brand_id", "left_semi")
             .groupBy("brand_id").agg(F.sum("quantity").alias("on_hand")))
-    names = t.dim("brands").select("brand_id", "brand_name")
+    names = t.table("brands").select("brand_id", "brand_name")
     return (sold.join(held, "brand_id", "full").join(names, "brand_id", "left")
             .select("brand_id", "brand_name",
                     F.coalesce("units_sold", F.lit(0)).cast("bigint").alias("units_sold"),

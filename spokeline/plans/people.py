@@ -6,12 +6,8 @@ squeezed, lower-cased) at the same normalised street and zip code.  Linked
 records form connected components; each component's person id is its
 smallest customer_id.
 
-Components come from min-label propagation over *key groups*, never over
-pairs of records: each round every key takes the smallest label among its
-records (a grouped min, merged map-side, so a key shared by a third of all
-records is no hot task) and every record takes the smallest label among its
-keys.  It stops when no label changes; rounds are few (the diameter of the
-key graph).  Lineage is cut with ``checkpoint()`` each round.
+Each key links its records to the smallest of them, so a key shared by many
+records makes no pairs among them.
 """
 
 from __future__ import annotations
@@ -20,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.functions.text import email_key, person_key
-from spokeline.session import checkpoint_root
+from spokeline.operators.components import connected_components
 from spokeline.sources.tables import open_tables
 
 
@@ -37,22 +33,12 @@ def record_keys(customers: DataFrame) -> DataFrame:
     return by_mail.unionByName(by_name).distinct()
 
 
-def connected_labels(keys: DataFrame, ids: DataFrame, max_rounds: int = 50) -> DataFrame:
+def connected_labels(keys: DataFrame, ids: DataFrame) -> DataFrame:
     """``(customer_id, person_id)``: smallest id of each record's component."""
-    spark = keys.sparkSession
-    checkpoint_root(spark)
-    labels = ids.select("customer_id", F.col("customer_id").alias("label"))
-    for _ in range(max_rounds):
-        key_min = keys.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = keys.join(key_min, "key").groupBy("customer_id").agg(F.min("key_label").alias("offer"))
-        nxt = (labels.join(offered, "customer_id", "left")
-               .select("customer_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("moved"))
-               .checkpoint())
-        if nxt.where("moved").limit(1).count() == 0:
-            return nxt.select("customer_id", F.col("label").alias("person_id"))
-        labels = nxt.select("customer_id", "label")
-    raise RuntimeError("entity resolution did not settle")
+    first = keys.groupBy("key").agg(F.min("customer_id").alias("first"))
+    groups = connected_components(keys.join(first, "key"), "customer_id", "first")
+    return ids.join(groups, F.col("customer_id") == F.col("node"), "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("person_id"))
 
 
 def customer_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,14 +18,14 @@ from spokeline.sources.tables import RetailTables, open_tables
 
 
 def _lines_with_brand(t: RetailTables) -> DataFrame:
-    products = t.dim("products").select("product_id", "brand_id")
-    brands = t.dim("brands").select("brand_id", "brand_name")
+    products = t.table("products").select("product_id", "brand_id")
+    brands = t.table("brands").select("brand_id", "brand_name")
     return t.order_items.join(products, "product_id").join(brands, "brand_id")
 
 
 def _lines_with_category(t: RetailTables) -> DataFrame:
-    products = t.dim("products").select("product_id", "category_id")
-    categories = t.dim("categories").select("category_id", "category_name")
+    products = t.table("products").select("product_id", "category_id")
+    categories = t.table("categories").select("category_id", "category_name")
     return t.order_items.join(products, "product_id").join(categories, "category_id")
 
 
@@ -110,7 +110,7 @@ def product_revenue_per_unit(spark: SparkSession, folder: str, n: int | None = N
     (ties by product_id); by default every sold product is listed.
     """
     t = open_tables(spark, folder)
-    products = t.dim("products").select("product_id", "product_name")
+    products = t.table("products").select("product_id", "product_name")
     per = (t.order_items.groupBy("product_id")
            .agg(F.sum(line_revenue()).alias("revenue"), F.sum("quantity").alias("units"))
            .join(products, "product_id")
@@ -152,11 +152,11 @@ WHERE product_id NOT IN (SELECT product_id FROM order_items WHERE product_id IS
 def brand_category_revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and net revenue by brand and category, with brand, category and grand subtotals."""
     t = open_tables(spark, folder)
-    products = t.dim("products").select("product_id", "brand_id", "category_id")
+    products = t.table("products").select("product_id", "brand_id", "category_id")
     lines = (t.order_items.select("product_id", line_revenue().alias("revenue"))
              .join(products, "product_id")
-             .join(t.dim("brands").select("brand_id", "brand_name"), "brand_id")
-             .join(t.dim("categories").select("category_id", "category_name"), "category_id"))
+             .join(t.table("brands").select("brand_id", "brand_name"), "brand_id")
+             .join(t.table("categories").select("category_id", "category_name"), "category_id"))
     gid = F.col("gid")
     level = (F.when(gid == 0, "brand_category").when(gid == 1, "brand")
              .when(gid == 2, "category").otherwise("total"))
@@ -179,7 +179,7 @@ GROUP BY CUBE (b.brand_name, c.category_name)
 def product_rank_in_category(spark: SparkSession, folder: str) -> DataFrame:
     """Products ranked within their category by units sold (dense ranks), with unit shares."""
     t = open_tables(spark, folder)
-    products = t.dim("products").select("product_id", "category_id").where(F.col("category_id").isNotNull())
+    products = t.table("products").select("product_id", "category_id").where(F.col("category_id").isNotNull())
     per = (t.order_items.groupBy("product_id").agg(F.sum("quantity").alias("units"))
            .join(products, "product_id"))
     by_cat = Window.partitionBy("category_id")
@@ -204,7 +204,7 @@ FROM per
 def line_price_deviation(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, how the prices charged on lines stray from the catalog price."""
     t = open_tables(spark, folder)
-    catalog = t.dim("products").select("product_id", F.col("list_price").alias("catalog_price"))
+    catalog = t.table("products").select("product_id", F.col("list_price").alias("catalog_price"))
     lines = t.order_items.where(F.col("list_price").isNotNull()).select("product_id", "list_price")
     dev = F.abs(F.col("list_price") - F.col("catalog_price"))
     return (lines.join(catalog, "product_id")

@@ -23,7 +23,7 @@ def staff_sales_performance(spark: SparkSession, folder: str) -> DataFrame:
     per_staff = per_order.groupBy("staff_id").agg(F.count(F.lit(1)).alias("orders"),
                                                   F.sum("revenue").alias("revenue"))
     per_store = per_order.groupBy("store_id").agg(F.sum("revenue").alias("store_revenue"))
-    staffs = t.dim("staffs").select("staff_id", "store_id", "active")
+    staffs = t.table("staffs").select("staff_id", "store_id", "active")
     zero = F.lit(0).cast(SUM_TYPE)
     return (per_staff.join(staffs, "staff_id").join(per_store, "store_id", "left")
             .select("staff_id", "store_id", "active", "orders",

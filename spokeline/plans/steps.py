@@ -35,13 +35,6 @@ def register_tables(spark: SparkSession, folder: str) -> list[str]:
     return list(TABLE_NAMES)
 
 
-def list_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Names of the registered retail tables, as the catalog lists them."""
-    names = register_tables(spark, folder)
-    return spark.sql("SHOW TABLES").where(F.col("tableName").isin(names)).select(
-        F.col("tableName").alias("table_name"))
-
-
 def table_scan(spark: SparkSession, folder: str, name: str = "products") -> DataFrame:
     """All rows of one registered table, read through the catalog."""
     register_tables(spark, folder)
@@ -61,8 +54,8 @@ def create_view(spark: SparkSession, folder: str, name: str = "priced_lines") ->
 def project_alias(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines projected with their product's brand, columns renamed where they clash."""
     t = open_tables(spark, folder)
-    products = t.dim("products").select("product_id", "brand_id", F.col("list_price").alias("catalog_price"))
-    brands = t.dim("brands").select("brand_id", "brand_name")
+    products = t.table("products").select("product_id", "brand_id", F.col("list_price").alias("catalog_price"))
+    brands = t.table("brands").select("brand_id", "brand_name")
     return (t.order_items.join(products, "product_id").join(brands, "brand_id")
             .select("product_id", "quantity", F.col("list_price").alias("line_price"), "catalog_price",
                     "discount", "brand_id", "brand_name"))
@@ -115,7 +108,7 @@ def scalar_subquery(spark: SparkSession, folder: str) -> DataFrame:
 def cte_chain(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per store and category, numbered within the store: the chain behind top categories."""
     t = open_tables(spark, folder)
-    products = t.dim("products").select("product_id", "category_id")
+    products = t.table("products").select("product_id", "category_id")
     per = (t.order_items.select("order_id", "product_id", line_revenue().alias("revenue"))
            .join(products, "product_id").join(orders_now(t, "store_id"), "order_id")
            .groupBy("store_id", "category_id").agg(F.sum("revenue").cast(SUM_TYPE).alias("revenue")))
@@ -138,9 +131,9 @@ def join_snowflake(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of current orders with product, category and store: five tables in one relation."""
     t = open_tables(spark, folder)
     return (t.order_items.join(orders_now(t, "store_id", "order_date"), "order_id")
-            .join(t.dim("products").select("product_id", "product_name", "category_id"), "product_id")
-            .join(t.dim("categories").select("category_id", "category_name"), "category_id")
-            .join(t.dim("stores").select("store_id", "store_name"), "store_id")
+            .join(t.table("products").select("product_id", "product_name", "category_id"), "product_id")
+            .join(t.table("categories").select("category_id", "category_name"), "category_id")
+            .join(t.table("stores").select("store_id", "store_name"), "store_id")
             .select("order_id", "item_id", "store_name", "order_date", "product_name", "category_name",
                     "quantity", "list_price", "discount", line_revenue().alias("revenue")))
 
@@ -175,7 +168,7 @@ def join_aggregates(spark: SparkSession, folder: str) -> DataFrame:
 def agg_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Units and net revenue per brand id."""
     t = open_tables(spark, folder)
-    return (t.order_items.join(t.dim("products").select("product_id", "brand_id"), "product_id")
+    return (t.order_items.join(t.table("products").select("product_id", "brand_id"), "product_id")
             .groupBy("brand_id").agg(F.sum("quantity").cast("bigint").alias("units"),
                                      F.sum(line_revenue()).cast(SUM_TYPE).alias("revenue")))
 
@@ -183,7 +176,7 @@ def agg_sum(spark: SparkSession, folder: str) -> DataFrame:
 def agg_count(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per category: all rows, and rows with a quantity."""
     t = open_tables(spark, folder)
-    return (t.order_items.join(t.dim("products").select("product_id", "category_id"), "product_id")
+    return (t.order_items.join(t.table("products").select("product_id", "category_id"), "product_id")
             .groupBy("category_id").agg(F.count(F.lit(1)).alias("lines"),
                                         F.count("quantity").alias("lines_with_quantity")))
 
@@ -211,7 +204,7 @@ def agg_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Mean discount amount per line (non-NULL amounts), per category id."""
     t = open_tables(spark, folder)
     amount = line_discount()
-    return (t.order_items.join(t.dim("products").select("product_id", "category_id"), "product_id")
+    return (t.order_items.join(t.table("products").select("product_id", "category_id"), "product_id")
             .groupBy("category_id").agg(money_ratio_cents(F.sum(amount), F.count(amount)).alias("mean_discount")))
 
 
@@ -257,7 +250,7 @@ def window_rank_in_group(spark: SparkSession, folder: str) -> DataFrame:
     """Products numbered by net revenue within their brand (ties get different numbers, by id)."""
     t = open_tables(spark, folder)
     per = (t.order_items.groupBy("product_id").agg(F.sum(line_revenue()).cast(SUM_TYPE).alias("revenue"))
-           .join(t.dim("products").select("product_id", "brand_id"), "product_id"))
+           .join(t.table("products").select("product_id", "brand_id"), "product_id"))
     w = Window.partitionBy("brand_id").orderBy(F.desc_nulls_last("revenue"), "product_id")
     return per.select("product_id", "revenue", "brand_id", F.row_number().over(w).alias("rank_in_brand"))
 

@@ -17,7 +17,7 @@ from spokeline.sources.tables import RetailTables, open_tables
 
 def _revenue_by_store_year(t: RetailTables) -> DataFrame:
     orders = orders_now(t, "store_id", "order_date")
-    stores = t.dim("stores").select("store_id")
+    stores = t.table("stores").select("store_id")
     return (order_line_totals(t).join(orders, "order_id").join(stores, "store_id", "left_semi")
             .groupBy(F.year("order_date").alias("year"), "store_id")
             .agg(F.sum("revenue").alias("revenue")))
@@ -33,7 +33,7 @@ def annual_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
     per = _revenue_by_store_year(t)
     years = per.select(F.sort_array(F.collect_set("year"))).scalar()
-    grid = t.dim("stores").select("store_id", "store_name", F.explode(years).alias("year"))
+    grid = t.table("stores").select("store_id", "store_name", F.explode(years).alias("year"))
     return (grid.join(per, ["year", "store_id"], "left")
             .select(F.col("year").cast("int"), "store_id", "store_name",
                     F.coalesce(cents("revenue"), F.lit(0).cast("decimal(38,2)")).alias("revenue")))
@@ -63,7 +63,7 @@ def annual_store_revenue_wide(spark: SparkSession, folder: str,
     t = open_tables(spark, folder)
     long = annual_store_revenue(spark, folder)
     if aliases is None:
-        ids = [r.store_id for r in t.dim("stores").select("store_id").orderBy("store_id").collect()]
+        ids = [r.store_id for r in t.table("stores").select("store_id").orderBy("store_id").collect()]
         aliases = {i: f"store_{i}_revenue" for i in ids}
     wide = long.groupBy("year").pivot("store_id", list(aliases)).agg(F.first("revenue"))
     return wide.select("year", *[F.coalesce(F.col(str(k)), F.lit(0).cast("decimal(38,2)")).alias(v)
@@ -76,13 +76,13 @@ def top_categories_per_store(spark: SparkSession, folder: str, n: int = 5) -> Da
     Ties go to the smaller category name; categories whose revenue is NULL rank last.
     """
     t = open_tables(spark, folder)
-    products = t.dim("products").select("product_id", "category_id")
+    products = t.table("products").select("product_id", "category_id")
     lines = t.order_items.select("order_id", "product_id", line_revenue().alias("revenue"))
     per_id = (lines.join(products, "product_id")
               .join(orders_now(t, "store_id"), "order_id")
               .groupBy("store_id", "category_id").agg(F.sum("revenue").alias("revenue")))
-    per_name = (per_id.join(t.dim("stores").select("store_id", "store_name"), "store_id")
-                .join(t.dim("categories").select("category_id", "category_name"), "category_id")
+    per_name = (per_id.join(t.table("stores").select("store_id", "store_name"), "store_id")
+                .join(t.table("categories").select("category_id", "category_name"), "category_id")
                 .groupBy("store_name", "category_name").agg(F.sum("revenue").alias("revenue")))
     w = Window.partitionBy("store_name").orderBy(F.desc_nulls_last("revenue"), "category_name")
     return (per_name.withColumn("category_rank", F.row_number().over(w))
@@ -134,7 +134,7 @@ def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
     per_store = o.groupBy("store_id").agg(
         F.count_if(on_time).alias("on_time"), F.count_if(late).alias("late"),
         F.count_if(late.isNull()).alias("in_store_purchase"))
-    per_name = (per_store.join(t.dim("stores").select("store_id", "store_name"), "store_id")
+    per_name = (per_store.join(t.table("stores").select("store_id", "store_name"), "store_id")
                 .groupBy("store_name").agg(*[F.sum(c).cast("bigint").alias(c)
                                              for c in ("on_time", "late", "in_store_purchase")]))
     return per_name.withColumn("late_percent", percent_cents("late", "on_time"))

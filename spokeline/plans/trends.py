@@ -28,7 +28,7 @@ def monthly_store_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
     line (0 where it sold nothing); the month list is a scalar subquery.
     """
     t = open_tables(spark, folder)
-    stores = t.dim("stores").select("store_id")
+    stores = t.table("stores").select("store_id")
     daily = _store_daily_revenue(t).join(stores, "store_id", "left_semi")
     monthly = daily.groupBy("store_id", month_start("order_date").alias("month")).agg(F.sum("revenue").alias("revenue"))
     bounds = monthly.select(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).scalar()

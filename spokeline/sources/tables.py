@@ -3,11 +3,7 @@
 A folder holds one Parquet file per table, named after the table.  Reads are
 lazy; Catalyst prunes columns and pushes filters into each scan.
 
-Dimension tables (brands, categories, stores, staffs, products) have a fixed
-size in this business, but a join only broadcasts them after their row count
-has been checked against ``BROADCAST_ROW_LIMIT``.  Above it, the table is
-returned unhinted and Spark plans a shuffle join (AQE may still switch to a
-broadcast at run time when the shuffled side turns out small).
+Joins carry no hints: Spark broadcasts a table when its size in bytes allows.
 """
 
 from __future__ import annotations
@@ -19,9 +15,6 @@ from pyspark.sql import functions as F
 
 from spokeline.schema import SCHEMAS
 
-# Largest dimension, in rows, that a join may broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 DIMENSIONS = ("brands", "categories", "stores", "staffs", "products")
 
 
@@ -36,7 +29,6 @@ class RetailTables:
     spark: SparkSession
     folder: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
-    _bounded: dict[str, bool] = field(default_factory=dict)
     # Current orders already collapsed to one row per order_id (all columns),
     # e.g. written once for many analyses; None means collapse on demand.
     current: DataFrame | None = None
@@ -57,18 +49,6 @@ class RetailTables:
             return self.table(name)
         raise AttributeError(name)
 
-    def is_bounded(self, name: str, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-        """True when the table has at most ``limit`` rows (reads at most limit + 1)."""
-        key = f"{name}:{limit}"
-        if key not in self._bounded:
-            self._bounded[key] = self.table(name).limit(limit + 1).count() <= limit
-        return self._bounded[key]
-
-    def dim(self, name: str, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-        """A dimension table, hinted for broadcast only when its size is proven small."""
-        df = self.table(name)
-        return F.broadcast(df) if self.is_bounded(name, limit) else df
-
 
 def open_tables(spark: SparkSession, folder: str | RetailTables) -> RetailTables:
     """The tables of the snapshot in ``folder``; an already opened snapshot is returned as it is."""

@@ -21,7 +21,6 @@ from spokeline.plans.audits import LINE_COLUMNS, line_reason
 from spokeline.plans.maintenance import merge_order_versions
 from spokeline.schema import SCHEMAS
 from spokeline.sources.snapshots import exists, read_latest, write_next
-from spokeline.sources.tables import BROADCAST_ROW_LIMIT
 
 ORDER_SCHEMA = SCHEMAS["store_orders"]
 LINE_SCHEMA = SCHEMAS["order_items"]
@@ -160,8 +159,7 @@ def stream_daily_product_units(spark: SparkSession, orders_landing: str, lines_l
                                               files_per_batch)
     return (lines.join(current.select("order_id", "order_date"), "order_id")
             .groupBy("product_id", "order_date")
-            .agg(F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint")
-                 .alias("units")))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units")))
 
 
 def stream_customer_spend(spark: SparkSession, orders_landing: str, lines_landing: str, state_dir: str,
@@ -190,13 +188,10 @@ def stream_order_lines_quarantine(spark: SparkSession, lines_landing: str, produ
                                   files_per_batch: int | None = 1) -> DataFrame:
     """Validate lines as they land: clean lines to one table, bad lines with a reason to another.
 
-    The product catalog is a static table joined to each micro-batch
-    (broadcast when its size is within the broadcast limit).
+    The product catalog is a static table joined to each micro-batch.
     """
     root = state_dir.rstrip("/")
-    small = products.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     catalog = products.select("product_id", F.lit(True).alias("product_known")).distinct()
-    catalog = F.broadcast(catalog) if small else catalog
 
     def route(batch: DataFrame, batch_id: int) -> None:
         labelled = (batch.join(catalog, "product_id", "left")

@@ -17,10 +17,6 @@ def test_step_matches_sql(spark, request, dataset, name):
     assert assert_same(getattr(steps, name)(spark, folder), folder, sql) > 0
 
 
-def test_list_tables_names_every_table(spark, sf001):
-    assert sorted(r.table_name for r in steps.list_tables(spark, sf001).collect()) == sorted(steps.TABLE_NAMES)
-
-
 @pytest.mark.parametrize("name", ["join_snowflake", "join_left_outer", "agg_pivot", "cte_chain", "fn_ratio",
                                   "fn_recency"])
 def test_other_steps_run(spark, sf001, name):
