@@ -12,7 +12,7 @@ one bucket.  A bucket holds the counts and answers for every chunk.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,8 +27,8 @@ from spokeline.sources.outputs import stored
 DISCOUNTED = 5
 # Most frequent words that are histories of their own; all others share one.
 HISTORIES = 50_000
-CHUNK_TOKENS = 2 << 20
-BUCKET_TOKENS = 4 << 20
+CHUNK_TOKENS = 1 << 20
+BUCKET_TOKENS = 1 << 20
 START, OTHER = 0, 1
 END = b"\n"
 # Mass, in occurrences, that each history keeps for unseen words besides its discounts.
@@ -115,10 +115,10 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
 
 
 def chunk_pairs(docs: DataFrame, doc_id: str, text: str, learn: str, words: Words, buckets: int) -> DataFrame:
-    """One row per chunk and bucket with its word pairs, and one per chunk, in bucket -1, with its documents."""
+    """One row per chunk and bucket with its word pairs, and one per chunk, in a negative bucket of its own, with its documents."""
     kind = docs.schema[doc_id].dataType
     schema = T.StructType([
-        T.StructField("bucket", T.IntegerType()), T.StructField("chunk", T.LongType()),
+        T.StructField("bucket", T.LongType()), T.StructField("chunk", T.LongType()),
         T.StructField("word", T.BinaryType()), T.StructField("history", T.BinaryType()),
         T.StructField("doc", T.BinaryType()), T.StructField("doc_ids", T.ArrayType(kind)),
         T.StructField("lengths", T.ArrayType(T.LongType()))])
@@ -143,7 +143,7 @@ def chunk_pairs(docs: DataFrame, doc_id: str, text: str, learn: str, words: Word
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
             ids = pa.concat_arrays([h[3] for h in held]).to_pylist()
             yield pa.RecordBatch.from_pylist(
-                [{"bucket": -1, "chunk": chunk, "doc_ids": ids, "lengths": lengths.tolist()}], schema=shape)
+                [{"bucket": -1 - chunk, "chunk": chunk, "doc_ids": ids, "lengths": lengths.tolist()}], schema=shape)
             for b in np.flatnonzero(np.diff(edges)):
                 own = order[edges[b]:edges[b + 1]]
                 yield pa.RecordBatch.from_pylist([{
@@ -165,17 +165,30 @@ def chunk_pairs(docs: DataFrame, doc_id: str, text: str, learn: str, words: Word
     return docs.select(doc_id, text, learn).mapInArrow(run, schema)
 
 
+def whole_buckets(table: DataFrame) -> DataFrame:
+    """``table`` with all chunks of a bucket in one row, so that later steps need no shuffle."""
+    schema = T.StructType([
+        T.StructField("bucket", T.LongType()), T.StructField("chunks", T.ArrayType(T.LongType())),
+        T.StructField("sizes", T.ArrayType(T.LongType())), *table.schema.fields[2:]])
+
+    def join(rows: pa.Table) -> pa.Table:
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        parts = {c: [x or b"" for x in rows[c].to_pylist()] for c in ("word", "history", "doc")}
+        row = {c: rows[c][0].as_py() for c in ("bucket", "doc_ids", "lengths")} | {c: b"".join(x) for c, x in parts.items()}
+        row |= {"chunks": rows["chunk"].to_pylist(), "sizes": [len(x) // 8 for x in parts["word"]]}
+        return pa.Table.from_pylist([row], schema=to_arrow_schema(schema))
+
+    return table.groupBy("bucket").applyInArrow(join, schema)
+
+
 class Bucket:
     """All occurrences of some word pairs, with their counts in the training text."""
 
-    def __init__(self, rows: pa.Table, words: Words):
-        self.chunks = rows["chunk"].to_pylist()
-        def joined(name: str, kind: type) -> list[np.ndarray]:
-            return [np.frombuffer(x, kind) for x in rows[name].to_pylist()]
-
-        word, history, doc = joined("word", np.uint64), joined("history", np.uint32), joined("doc", np.uint32)
-        self.sizes = np.array([len(x) for x in word])
-        word, history, self.doc = np.concatenate(word), np.concatenate(history), np.concatenate(doc)
+    def __init__(self, row: pa.RecordBatch, words: Words):
+        self.chunks, self.sizes = row["chunks"][0].as_py(), np.array(row["sizes"][0].as_py())
+        word, history, self.doc = (np.frombuffer(row[c][0].as_py(), kind) for c, kind in (
+            ("word", np.uint64), ("history", np.uint32), ("doc", np.uint32)))
         learned = (self.doc & 1).astype(np.int64)
         names, self.word = np.unique(word, return_inverse=True)
         place = words.place(names)
@@ -187,9 +200,13 @@ class Bucket:
         self.pair_history = (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def _by_bucket(table: DataFrame, work, schema: str) -> DataFrame:
-    return table.where("bucket >= 0").select("bucket", "chunk", "word", "history", "doc").groupBy(
-        "bucket").applyInArrow(work, schema)
+def _by_bucket(table: DataFrame, work: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                yield from work(batch.slice(i, 1)).to_batches()
+
+    return table.where("bucket >= 0").select("chunks", "sizes", "word", "history", "doc").mapInArrow(run, schema)
 
 
 def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -206,17 +223,17 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
     words = Words(stored(word_counts(docs.where(F.col(learn)), text), "katz"))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = 1 + size // (6 * BUCKET_TOKENS)  # a word and its space take about six bytes
-    table = stored(chunk_pairs(docs, doc_id, text, learn, words, buckets).repartition("bucket"), "katz")
+    table = stored(whole_buckets(chunk_pairs(docs, doc_id, text, learn, words, buckets)), "katz")
 
-    def count_counts(rows: pa.Table) -> pa.Table:
-        n = np.bincount(np.minimum(Bucket(rows, words).pair_count, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+    def count_counts(row: pa.RecordBatch) -> pa.Table:
+        n = np.bincount(np.minimum(Bucket(row, words).pair_count, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
         return pa.table({"r": np.arange(1, DISCOUNTED + 2), "n": n[1:DISCOUNTED + 2]})
 
     few = _by_bucket(table, count_counts, "r long, n long").groupBy("r").agg(F.sum("n")).collect()
     ratios = discounts({r[0]: r[1] for r in few})
 
-    def history_sums(rows: pa.Table) -> pa.Table:
-        b = Bucket(rows, words)
+    def history_sums(row: pa.RecordBatch) -> pa.Table:
+        b = Bucket(row, words)
         seen = b.pair_count > 0
         history, n = b.pair_history[seen], b.pair_count[seen]
         names, at = np.unique(history, return_inverse=True)
@@ -231,8 +248,8 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
         total[history] += n
         backoff[history] = (1 - kept / (n + SPARE)) / (1 - min(seen, 1 - words.unseen))
 
-    def score(rows: pa.Table) -> pa.Table:
-        b = Bucket(rows, words)
+    def score(row: pa.RecordBatch) -> pa.Table:
+        b = Bucket(row, words)
         n, history, count = b.pair_count, b.pair_history, b.word_count[b.pair_word]
         p = np.where(n > 0, discounted(n, ratios) / total[history], backoff[history] * words.probability(count))
         values = (np.log10(p)[b.pair], np.log10((count + 1) / (words.tokens + words.distinct + 1))[b.pair],
@@ -245,7 +262,7 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
 
     parts = _by_bucket(table, score, "chunk long, place long, score double, base_score double, n_known long")
     sums = parts.groupBy("chunk", "place").agg(*[F.sum(c).alias(c) for c in ("score", "base_score", "n_known")])
-    names = table.where("bucket = -1").select("chunk", F.posexplode(F.arrays_zip("doc_ids", "lengths"))).select(
+    names = table.where("bucket < 0").select(F.col("chunks")[0].alias("chunk"), F.posexplode(F.arrays_zip("doc_ids", "lengths"))).select(
         "chunk", F.col("pos").cast("long").alias("place"), F.col("col.doc_ids").alias(doc_id),
         F.col("col.lengths").alias("n_tokens"))
     return names.join(sums, ["chunk", "place"]).select(
