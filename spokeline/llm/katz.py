@@ -27,8 +27,8 @@ from spokeline.sources.outputs import stored
 DISCOUNTED = 5
 # Most frequent words that are histories of their own; all others share one.
 HISTORIES = 50_000
-CHUNK_TOKENS = 1 << 20
-BUCKET_TOKENS = 1 << 20
+CHUNK_TOKENS = 1 << 19
+BUCKET_TOKENS = 1 << 18
 START, OTHER = 0, 1
 END = b"\n"
 # Mass, in occurrences, that each history keeps for unseen words besides its discounts.
