@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from spokeline.llm.batches import pieces
 from spokeline.operators.components import connected_components
@@ -23,6 +23,8 @@ from spokeline.sources.outputs import stored
 SHINGLE, SIMILARITY = 5, 0.8
 # At similarity 0.8, 999 of 1,000 pairs agree in one of ten bands of three minima.
 BANDS, ROWS = 10, 3
+# A pass that ties less than one in so many of the lines left apart is the last.
+FEW = 20
 # A passage of MARK_GAP + SPAN words that two documents share gives both an equal span.
 MARK_GAP, SPAN = 25, 25
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -109,11 +111,12 @@ def find_units(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def similar_lines(docs: DataFrame, units: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Links ``(a, b)`` between different lines with at least ``SIMILARITY`` of their word sequences in common.
+    """Links ``(a, b)`` that tie lines with at least ``SIMILARITY`` of their word sequences in common.
 
-    In each band every line is compared with the two of lowest and highest
-    hash, so the work grows with the lines and not with the pairs in a band.
-    Similar lines meet in several bands, with other partners in each.
+    Two similar lines that share a band always end up in one class.  Most are
+    tied in passes that compare each line with two others of its band, other
+    ones each time.  Once a pass ties few lines, those still apart are
+    compared wherever they may be similar enough.
     """
     lines = units.where("bands is not null").groupBy("unit").agg(
         F.min(F.struct("doc_id", "start", "n", "bands")).alias("at"))
@@ -137,14 +140,63 @@ def similar_lines(docs: DataFrame, units: DataFrame, doc_id: str, text: str) ->
                                                  names=["unit", "grams"])
 
     sets = stored(texts.mapInArrow(cut, "unit long, grams array<long>").dropDuplicates(["unit"]), "paragraphs")
-    ends = entries.groupBy("band").agg(F.array(F.min("unit"), F.max("unit")).alias("ends"))
-    pairs = entries.join(ends, "band").select("unit", F.explode("ends").alias("a")).where("unit <> a").distinct()
+    links, found, turn = None, 1, 0
+    apart = entries.withColumn("class", F.col("unit"))
+    while found * FEW > 1:
+        hubs = F.array(*[pick(F.struct("unit", "class"), F.xxhash64("unit", F.lit(turn))) for pick in (F.min_by, F.max_by)])
+        ends = apart.groupBy("band").agg(hubs.alias("hubs")).select("band", F.explode("hubs").alias("hub"))
+        pairs = apart.join(ends, "band").where("class <> hub.class").select("unit", F.col("hub.unit").alias("a")).distinct()
+        near = stored(similar(pairs, sets), "paragraphs")
+        links = near if links is None else links.union(near)
+        apart = stored(still_apart(entries, connected_components(links, "a", "b")), "paragraphs")
+        found, turn = near.count() / max(1, apart.select("unit").distinct().count()), turn + 1
+    return links.union(similar(pairs_apart(apart, sets), sets))
+
+
+def still_apart(entries: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(unit, band, class)`` for the bands that hold lines of several ``classes``."""
+    named = entries.join(classes, F.col("unit") == F.col("node"), "left").select(
+        "unit", "band", F.coalesce("component", "unit").alias("class"))
+    mixed = named.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return named.join(mixed.select("band"), "band")
+
+
+def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` of ``(a, unit)``, as ``(a, b)``, whose word sequences overlap enough."""
     both = F.size(F.array_intersect("left", "grams"))
     checked = (pairs.join(sets.toDF("a", "left"), "a").join(sets, "unit")
                .select("a", "unit", both.alias("both"), (F.size("left") + F.size("grams")).alias("all")))
     return checked.where(F.col("both") >= SIMILARITY * (F.col("all") - F.col("both"))).select("a", F.col("unit").alias("b"))
 
 
+def pairs_apart(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``(a, unit)`` of the lines ``apart`` that may be similar and are in different classes.
+
+    Two similar lines always share one of their rarest word sequences: as many
+    as a line can have without the other, and one more.  Lines that are variants
+    of one template differ in just these, so they need not be compared.
+    """
+    lines = apart.select("unit", "class").distinct()
+    grams = stored(lines.join(sets, "unit").select("unit", "class", F.explode("grams").alias("gram")), "paragraphs")
+    known = grams.groupBy("gram").agg(F.count("*").alias("count"), (F.min("class") < F.max("class")).alias("mixed"))
+    ordered = grams.join(known, "gram").groupBy("unit", "class").agg(
+        F.array_sort(F.collect_list(F.struct("count", "gram", "mixed"))).alias("grams")).withColumn("n", F.size("grams"))
+
+    def rarest(common: float) -> Column:
+        return (F.col("n") - F.ceil(F.col("n") * common - 1e-6) + 1).cast("int")
+
+    # The longer of two lines must share this part of its own sequences, the shorter one more.
+    longer = ordered.select("unit", "class", "n", F.explode(F.slice("grams", F.lit(1), rarest(SIMILARITY))).alias("g"))
+    shorter = ordered.select("unit", "class", "n", F.explode(
+        F.slice("grams", F.lit(1), rarest(2 * SIMILARITY / (1 + SIMILARITY)))).alias("g"))
+    a, b = (x.where("g.mixed").withColumn("gram", F.col("g.gram")).drop("g").alias(name)
+            for x, name in ((shorter, "a"), (longer, "b")))
+    may_be = ((F.col("a.class") != F.col("b.class")) & (F.col("a.n") >= SIMILARITY * F.col("b.n"))
+              & (F.struct("a.n", "a.unit") < F.struct("b.n", "b.unit")))
+    return a.join(b, (F.col("a.gram") == F.col("b.gram")) & may_be).select(
+        F.col("a.unit").alias("a"), F.col("b.unit").alias("unit")).distinct()
+
+
 def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document that shares lines or passages: ``doc_id``, ``class_id``, ``n_removed`` and ``passages``.
 

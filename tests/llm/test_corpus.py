@@ -151,6 +151,29 @@ def test_shared_passages_are_found(docs):
     assert not set(found) & {0, 1, 2, 3, 4, 8, 11}
 
 
+def test_no_similar_line_stays_apart(spark):
+    base, lines = prose(80).split(), []
+    for i in range(90):  # variants of one line, many of them just too different from each other
+        lines.append(" ".join(w if RNG.random() > 0.01 * (i % 4) else prose(1) for w in base))
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    units = paragraphs.find_units(table, "doc_id", "text").where("bands is not null").cache()
+    links = [tuple(r) for r in paragraphs.similar_lines(table, units, "doc_id", "text").collect()]
+    known = {r.unit: r for r in units.collect()}
+    grams = {u: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for u, r in known.items() for w in [lines[r.doc_id].split()]}
+
+    def alike(a, b):
+        return len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b])
+
+    root = {u: u for u in known}
+    assert links and all(alike(a, b) for a, b in links)
+    for a, b in links * len(known):
+        root[a] = root[b] = min(root[a], root[b])
+    for a in known:
+        for b in known:
+            if alike(a, b) and any(x == y for x, y in zip(known[a].bands, known[b].bands)):
+                assert root[a] == root[b]
+
+
 def test_quality_rules(docs):
     found = by_id(quality_rules.judge(docs, docs.where("doc_id > 11").select("doc_id")))
     for i, text in enumerate(TEXTS):
