@@ -15,15 +15,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokeline.functions.measures import SUM_TYPE, line_revenue
+from spokeline.operators.current import ORDER_COLUMNS, latest_versions
 from spokeline.plans.audits import LINE_COLUMNS, line_reason
-from spokeline.plans.maintenance import merge_order_versions
 from spokeline.schema import SCHEMAS
 from spokeline.sources.snapshots import exists, read_latest, write_next
 
 ORDER_SCHEMA = SCHEMAS["store_orders"]
 LINE_SCHEMA = SCHEMAS["order_items"]
+ALERT_SCHEMA = ("order_id {0}, store_id {1}, order_date date, required_date date, shipped_date date, days_late int, "
+                "alert_time timestamp_ntz").format(*(ORDER_SCHEMA[c].dataType.simpleString() for c in ("order_id", "store_id")))
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,23 +51,39 @@ def batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def stored_batches(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """All rows that micro-batches stored in ``folder``.
+
+    With a declared schema, a batch that was stopped before it wrote any file
+    reads as empty; so does a folder that no batch has written to yet.
+    """
+    if not exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).drop("batch")
+
+
 # ---------------------------------------------------------------- current orders
 
 def stream_orders_current(spark: SparkSession, landing: str, state_dir: str,
                           files_per_batch: int | None = 1) -> DataFrame:
     """Keep the current-orders table up to date from order versions landing as files.
 
-    Each micro-batch is upserted by order_id (newest updated_at wins, exact
-    repeats change nothing, late exports are applied like any other); the
-    upsert is idempotent, so a batch replayed after a restart is harmless.
+    Each micro-batch stores the newest version it holds of each order under
+    its batch id, so it writes no more than it read and a replay replaces its
+    own output.  After the stream has caught up, the stored versions are
+    reduced once to the newest per order and written as the next snapshot.
     """
-    table = f"{state_dir.rstrip('/')}/current_orders"
+    root = state_dir.rstrip("/")
+    versions, table = f"{root}/order_versions", f"{root}/current_orders"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_order_versions(spark, table, batch)
+    def keep_newest(batch: DataFrame, batch_id: int) -> None:
+        (latest_versions(batch, "order_id", "updated_at", ORDER_COLUMNS)
+         .write.mode("overwrite").parquet(f"{versions}/batch={batch_id}"))
 
     run_available(landing_stream(spark, landing, "store_orders", files_per_batch),
-                  f"{state_dir.rstrip('/')}/_checkpoints/orders", upsert)
+                  f"{root}/_checkpoints/orders", keep_newest)
+    stored = stored_batches(spark, versions, ORDER_SCHEMA)
+    write_next(latest_versions(stored, "order_id", "updated_at", ORDER_COLUMNS), table)
     return read_latest(spark, table, ORDER_SCHEMA)
 
 
@@ -102,37 +121,30 @@ def stream_late_shipment_alerts(spark: SparkSession, landing: str, state_dir: st
                                 files_per_batch: int | None = 1) -> DataFrame:
     """Alert once per order when a version shows it shipped after its required date.
 
-    Each micro-batch appends the earliest late version of each order that has
-    no earlier alert yet; the alert table keeps, per order, the earliest
-    late version ever seen.
+    Each micro-batch stores the earliest late version it holds of each order
+    under its batch id.  After the stream has caught up, the alert table is
+    written with one row per order: the earliest late version ever seen.
     """
     root = state_dir.rstrip("/")
-    log = f"{root}/alerts"
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        late = batch.where(F.col("shipped_date") > F.col("required_date"))
-        first = (late.groupBy("order_id")
-                 .agg(F.min_by(F.struct("store_id", "order_date", "required_date", "shipped_date"),
-                               "updated_at").alias("v"), F.min("updated_at").alias("alert_time"))
-                 .select("order_id", "v.store_id", "v.order_date", "v.required_date", "v.shipped_date",
-                         F.datediff("v.shipped_date", "v.required_date").alias("days_late"), "alert_time"))
-        if exists(spark, log):
-            seen = (spark.read.parquet(log).where(F.col("batch") != batch_id)
-                    .groupBy("order_id").agg(F.min("alert_time").alias("seen_time")))
-            first = (first.join(seen, "order_id", "left")
-                     .where(F.col("seen_time").isNull() | (F.col("alert_time") < F.col("seen_time")))
-                     .drop("seen_time"))
-        first.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+    log, table = f"{root}/late_versions", f"{root}/alerts"
+
+    def keep_late(batch: DataFrame, batch_id: int) -> None:
+        late = (batch.where(F.col("shipped_date") > F.col("required_date"))
+                .withColumn("days_late", F.datediff("shipped_date", "required_date"))
+                .withColumn("alert_time", F.col("updated_at").cast("timestamp_ntz")))
+        earliest_alerts(late).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
     run_available(landing_stream(spark, landing, "store_orders", files_per_batch),
-                  f"{root}/_checkpoints/alerts", append)
-    alerts = spark.read.parquet(log)
-    return (alerts.groupBy("order_id")
-            .agg(F.min_by(F.struct("store_id", "order_date", "required_date", "shipped_date", "days_late"),
-                          "alert_time").alias("v"), F.min("alert_time").alias("alert_time"))
-            .select("order_id", "v.store_id", "v.order_date", "v.required_date", "v.shipped_date",
-                    F.col("v.days_late").cast("int").alias("days_late"),
-                    F.col("alert_time").cast("timestamp_ntz").alias("alert_time")))
+                  f"{root}/_checkpoints/alerts", keep_late)
+    write_next(earliest_alerts(stored_batches(spark, log, ALERT_SCHEMA)), table)
+    return read_latest(spark, table, ALERT_SCHEMA)
+
+
+def earliest_alerts(late: DataFrame) -> DataFrame:
+    """One row per order of ``late``: its version with the earliest alert time."""
+    shown = F.struct("store_id", "order_date", "required_date", "shipped_date", "days_late")
+    return (late.groupBy("order_id").agg(F.min_by(shown, "alert_time").alias("v"), F.min("alert_time").alias("alert_time"))
+            .select("order_id", "v.*", "alert_time"))
 
 
 # ---------------------------------------------------------------- lines against orders
