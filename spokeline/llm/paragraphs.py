@@ -180,18 +180,20 @@ def pairs_apart(apart: DataFrame, sets: DataFrame) -> DataFrame:
     grams = stored(lines.join(sets, "unit").select("unit", "class", F.explode("grams").alias("gram")), "paragraphs")
     known = grams.groupBy("gram").agg(F.count("*").alias("count"), (F.min("class") < F.max("class")).alias("mixed"))
     ordered = grams.join(known, "gram").groupBy("unit", "class").agg(
-        F.array_sort(F.collect_list(F.struct("count", "gram", "mixed"))).alias("grams")).withColumn("n", F.size("grams"))
+        F.array_sort(F.collect_list(F.struct("count", "gram", "mixed"))).alias("grams")).withColumn("n", F.size("grams")).withColumn("common", F.size(F.filter("grams", lambda g: g.mixed)))
 
     def rarest(common: float) -> Column:
         return (F.col("n") - F.ceil(F.col("n") * common - 1e-6) + 1).cast("int")
 
     # The longer of two lines must share this part of its own sequences, the shorter one more.
-    longer = ordered.select("unit", "class", "n", F.explode(F.slice("grams", F.lit(1), rarest(SIMILARITY))).alias("g"))
-    shorter = ordered.select("unit", "class", "n", F.explode(
+    longer = ordered.select("unit", "class", "n", "common", F.explode(F.slice("grams", F.lit(1), rarest(SIMILARITY))).alias("g"))
+    shorter = ordered.select("unit", "class", "n", "common", F.explode(
         F.slice("grams", F.lit(1), rarest(2 * SIMILARITY / (1 + SIMILARITY)))).alias("g"))
     a, b = (x.where("g.mixed").withColumn("gram", F.col("g.gram")).drop("g").alias(name)
             for x, name in ((shorter, "a"), (longer, "b")))
-    may_be = ((F.col("a.class") != F.col("b.class")) & (F.col("a.n") >= SIMILARITY * F.col("b.n"))
+    # What two classes share lies within what each line has in common with other classes at all.
+    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("a.n") + F.col("b.n")) - 1e-6
+    may_be = ((F.col("a.class") != F.col("b.class")) & (F.least("a.common", "b.common") >= needed)
               & (F.struct("a.n", "a.unit") < F.struct("b.n", "b.unit")))
     return a.join(b, (F.col("a.gram") == F.col("b.gram")) & may_be).select(
         F.col("a.unit").alias("a"), F.col("b.unit").alias("unit")).distinct()
