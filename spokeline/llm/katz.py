@@ -5,18 +5,20 @@ pair that was never seen backs off to the word's own discounted count, and an
 unseen word to the mass that the discounts of all words set free.  The backoff
 weights make the probabilities after every history sum to one.
 
-Words travel as 64-bit hashes.  Documents are cut into chunks, and the word
-pairs of each chunk into buckets, so that all of a pair's occurrences meet in
-one bucket.  A bucket holds the counts and answers for every chunk.
+Words travel as 64-bit hashes.  Documents are cut into chunks, and the distinct
+word pairs of each chunk into buckets, so that all counts of a pair meet in one
+bucket.  Each chunk gets back the counts of its pairs, and from a table of all
+words their own counts and backoff weights.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F, types as T
 
@@ -25,11 +27,11 @@ from spokeline.sources.outputs import stored
 
 # Counts up to this one are discounted.
 DISCOUNTED = 5
-# Most frequent words that are histories of their own; all others share one.
-HISTORIES = 50_000
+# Most frequent words, whose counts all tasks know, so that their pairs can go to different buckets.
+FREQUENT = 50_000
 CHUNK_TOKENS = 1 << 19
 BUCKET_TOKENS = 1 << 18
-START, OTHER = 0, 1
+START = 0
 END = b"\n"
 # Mass, in occurrences, that each history keeps for unseen words besides its discounts.
 SPARE = 0.5
@@ -76,7 +78,7 @@ class Words:
         self.ratios = discounts({r[0]: r[1] for r in few})
         kept = sum(r[0] * r[1] * (1 - self.ratios[r[0]]) for r in few if r[0] <= DISCOUNTED)
         self.unseen = (kept + SPARE) / (self.tokens + SPARE)
-        top = sorted(counts.orderBy(F.desc("n"), "word").limit(HISTORIES).collect())
+        top = sorted(counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect())
         self.top = np.array([r[0] for r in top], np.int64).view(np.uint64)
         order = np.argsort(self.top)
         self.top, self.counts = self.top[order], np.array([r[1] for r in top], np.int64)[order]
@@ -115,13 +117,18 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
 
 
 def chunk_pairs(docs: DataFrame, doc_id: str, text: str, learn: str, words: Words, buckets: int) -> DataFrame:
-    """One row per chunk and bucket with its word pairs, and one per chunk, in a negative bucket of its own, with its documents."""
+    """One row per chunk and bucket with its distinct word pairs, and one per chunk, in a negative bucket of its own, with its documents.
+
+    ``n`` counts a pair in the training texts of the chunk.  The documents are
+    places in ``names``, the chunk's words, and in its pairs in order of their buckets.
+    """
     kind = docs.schema[doc_id].dataType
     schema = T.StructType([
         T.StructField("bucket", T.LongType()), T.StructField("chunk", T.LongType()),
         T.StructField("word", T.BinaryType()), T.StructField("history", T.BinaryType()),
-        T.StructField("doc", T.BinaryType()), T.StructField("doc_ids", T.ArrayType(kind)),
-        T.StructField("lengths", T.ArrayType(T.LongType()))])
+        T.StructField("n", T.BinaryType()), T.StructField("doc_ids", T.ArrayType(kind)),
+        T.StructField("lengths", T.ArrayType(T.LongType())), T.StructField("names", T.ArrayType(T.LongType())),
+        T.StructField("token", T.BinaryType()), T.StructField("pair", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
@@ -130,25 +137,28 @@ def chunk_pairs(docs: DataFrame, doc_id: str, text: str, learn: str, words: Word
         held, size = [], 0
 
         def split() -> Iterator[pa.RecordBatch]:
-            token, lengths = (np.concatenate([h[i] for h in held]) for i in (0, 1))
-            learned = np.concatenate([h[2] for h in held])
-            place = words.place(token)
-            history = np.roll(np.where(place < 0, OTHER, place + 2), 1).astype(np.uint32)
-            history[np.cumsum(lengths) - lengths] = START
-            doc = np.repeat(np.arange(len(lengths)) * 2 + learned, lengths).astype(np.uint32)
+            token, lengths, learned = (np.concatenate([h[i] for h in held]) for i in (0, 1, 2))
+            names, token = np.unique(np.r_[np.uint64(START), token], return_inverse=True)
+            token = token[1:]
+            pairs, pair = np.unique(token << 32 | histories(token, lengths), return_inverse=True)
+            n = np.bincount(pair, np.repeat(learned, lengths), len(pairs)).astype(np.uint32)
+            word, history = names[pairs >> 32], names[pairs & 0xFFFFFFFF]
             # The counts of frequent words are known, so their pairs may go different ways.
-            key = token ^ np.where(place < 0, 0, history * np.uint64(0x9E3779B97F4A7C15)).astype(np.uint64)
+            known = (words.place(names) >= 0)[pairs >> 32]
+            key = word ^ np.where(known, (history + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), np.uint64(0))
             bucket = ((key * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(33)) % np.uint64(buckets)
-            order = np.lexsort((history, token, bucket))
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            order = np.argsort(bucket, kind="stable")
+            edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+            place = np.empty(len(order), np.uint32)
+            place[order] = np.arange(len(order))
             ids = pa.concat_arrays([h[3] for h in held]).to_pylist()
-            yield pa.RecordBatch.from_pylist(
-                [{"bucket": -1 - chunk, "chunk": chunk, "doc_ids": ids, "lengths": lengths.tolist()}], schema=shape)
-            for b in np.flatnonzero(np.diff(edges)):
-                own = order[edges[b]:edges[b + 1]]
-                yield pa.RecordBatch.from_pylist([{
-                    "bucket": int(b), "chunk": chunk, "word": token[own].tobytes(),
-                    "history": history[own].tobytes(), "doc": doc[own].tobytes()}], schema=shape)
+            yield pa.RecordBatch.from_pylist([{
+                "bucket": -1 - chunk, "chunk": chunk, "doc_ids": ids, "lengths": lengths, "names": names.view(np.int64),
+                "token": token.astype(np.uint32).tobytes(), "pair": place[pair].tobytes()}], schema=shape)
+            parts = [(int(b), order[edges[b]:edges[b + 1]]) for b in np.flatnonzero(np.diff(edges))]
+            yield pa.RecordBatch.from_pylist([{
+                "bucket": b, "chunk": chunk, "word": word[own].tobytes(), "history": history[own].tobytes(),
+                "n": n[own].tobytes()} for b, own in parts], schema=shape)
 
         for batch in batches:
             for part, texts in pieces(batch, text):
@@ -165,48 +175,66 @@ def chunk_pairs(docs: DataFrame, doc_id: str, text: str, learn: str, words: Word
     return docs.select(doc_id, text, learn).mapInArrow(run, schema)
 
 
-def whole_buckets(table: DataFrame) -> DataFrame:
-    """``table`` with all chunks of a bucket in one row, so that later steps need no shuffle."""
-    schema = T.StructType([
-        T.StructField("bucket", T.LongType()), T.StructField("chunks", T.ArrayType(T.LongType())),
-        T.StructField("sizes", T.ArrayType(T.LongType())), *table.schema.fields[2:]])
+def histories(token: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The place of the word before each one; 0, that of ``START``, for the first of a text."""
+    before = np.roll(token, 1)
+    before[np.cumsum(lengths) - lengths] = 0
+    return before
 
-    def join(rows: pa.Table) -> pa.Table:
-        from pyspark.sql.pandas.types import to_arrow_schema
 
-        parts = {c: [x or b"" for x in rows[c].to_pylist()] for c in ("word", "history", "doc")}
-        row = {c: rows[c][0].as_py() for c in ("bucket", "doc_ids", "lengths")} | {c: b"".join(x) for c, x in parts.items()}
-        row |= {"chunks": rows["chunk"].to_pylist(), "sizes": [len(x) // 8 for x in parts["word"]]}
-        return pa.Table.from_pylist([row], schema=to_arrow_schema(schema))
-
-    return table.groupBy("bucket").applyInArrow(join, schema)
+def count_pairs(table: DataFrame, words: Words) -> DataFrame:
+    """The chunks' own rows of ``table``, and from each bucket two more kinds of rows.
 
+    One per chunk has ``counts``, those of its pairs in all training texts.  One
+    per ``history`` has the number of words that follow it once (``times_1``), twice and so
+    on, and in ``seen`` the probability of all that follow it, without a history.
+    """
+    times = [f"times_{r}" for r in range(1, DISCOUNTED + 2)]
+    own = [table.schema[c] for c in ("bucket", "chunk", "doc_ids", "lengths", "names", "token", "pair")]
+    schema = T.StructType([*own, T.StructField("counts", T.BinaryType()), T.StructField("history", T.LongType()),
+                           *[T.StructField(c, T.LongType()) for c in times], T.StructField("seen", T.DoubleType())])
 
-class Bucket:
-    """All occurrences of some word pairs, with their counts in the training text."""
+    def run(rows: pa.Table) -> pa.Table:
+        from pyspark.sql.pandas.types import to_arrow_schema
 
-    def __init__(self, row: pa.RecordBatch, words: Words):
-        self.chunks, self.sizes = row["chunks"][0].as_py(), np.array(row["sizes"][0].as_py())
-        word, history, self.doc = (np.frombuffer(row[c][0].as_py(), kind) for c, kind in (
-            ("word", np.uint64), ("history", np.uint32), ("doc", np.uint32)))
-        learned = (self.doc & 1).astype(np.int64)
-        names, self.word = np.unique(word, return_inverse=True)
+        none = to_arrow_schema(schema).empty_table()
+        if rows["bucket"][0].as_py() < 0:
+            return pa.concat_tables([none, rows.select([f.name for f in own])], promote_options="default")
+        word, history, n = (np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in (
+            ("word", np.uint64), ("history", np.uint64), ("n", np.uint32)))
+        names, word = np.unique(word, return_inverse=True)
+        before, history = np.unique(history, return_inverse=True)
+        pairs, pair = np.unique(word << 32 | history, return_inverse=True)
+        total = np.bincount(pair, n, len(pairs)).astype(np.int64)
         place = words.place(names)
-        own = np.bincount(self.word, learned, len(names)).astype(np.int64)
-        self.word_count = np.where(place < 0, own, words.counts[np.maximum(place, 0)] if len(words.counts) else 0)
-        pairs, self.pair = np.unique(self.word.astype(np.uint64) << np.uint64(32) | history, return_inverse=True)
-        self.pair_count = np.bincount(self.pair, learned, len(pairs)).astype(np.int64)
-        self.pair_word = (pairs >> np.uint64(32)).astype(np.int64)
-        self.pair_history = (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-
-
-def _by_bucket(table: DataFrame, work: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                yield from work(batch.slice(i, 1)).to_batches()
-
-    return table.where("bucket >= 0").select("chunks", "sizes", "word", "history", "doc").mapInArrow(run, schema)
+        count = np.bincount(word, n, len(names)).astype(np.int64)
+        count[place >= 0] = words.counts[place[place >= 0]]
+        edges = np.r_[0, np.cumsum(pc.binary_length(rows["n"]).to_numpy() // 4)]
+        answers = [total[pair[a:b]].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        learned = total > 0
+        total, at = total[learned], (pairs & 0xFFFFFFFF)[learned]
+        some = np.flatnonzero(np.bincount(at, minlength=len(before)))
+        seen = np.bincount(at, words.probability(count[pairs[learned] >> 32]), len(before))
+        sums = {"history": before.view(np.int64)[some], "seen": seen[some]} | {
+            c: np.bincount(at[total == r], minlength=len(before))[some] for r, c in enumerate(times, 1)}
+        back = pa.table({"bucket": rows["bucket"], "chunk": rows["chunk"], "counts": pa.array(answers, pa.binary())})
+        return pa.concat_tables([none, back, pa.table(sums)], promote_options="default")
+
+    return table.groupBy("bucket").applyInArrow(run, schema)
+
+
+def word_weights(counts: DataFrame, table: DataFrame, words: Words, ratios: np.ndarray) -> DataFrame:
+    """``(word, n, backoff)`` for all words of the training texts and for ``START``, which occurs once in each."""
+    end = int(token_hashes([b""])[0].view(np.int64)[0])
+    starts = counts.where(F.col("word") == end).select(F.lit(START).cast("long").alias("word"), "n")
+    freed = sum(F.col(f"times_{r}") * float(r * (1 - ratios[r])) for r in range(1, DISCOUNTED + 1))
+    sums = table.where("history is not null").select(F.col("history").alias("word"), F.lit(0).cast("long").alias("n"),
+                                                     freed.alias("freed"), "seen")
+    nothing = F.lit(0.0)
+    every = counts.union(starts).select("word", "n", nothing.alias("freed"), nothing.alias("seen")).union(sums)
+    found = every.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", "freed", "seen")])
+    left = 1 - F.least("seen", F.lit(float(1 - words.unseen)))
+    return found.select("word", "n", ((F.col("freed") + SPARE) / (F.col("n") + SPARE) / left).alias("backoff"))
 
 
 def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -220,50 +248,38 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
     as false; without any training text all tokens are unseen.
     """
     docs = docs.select(doc_id, F.col(text).cast("string").alias(text), F.coalesce(learn, F.lit(False)).alias(learn))
-    words = Words(stored(word_counts(docs.where(F.col(learn)), text), "katz"))
+    counts = stored(word_counts(docs.where(F.col(learn)), text), "katz")
+    words = Words(counts)
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = 1 + size // (6 * BUCKET_TOKENS)  # a word and its space take about six bytes
-    table = stored(whole_buckets(chunk_pairs(docs, doc_id, text, learn, words, buckets)), "katz")
-
-    def count_counts(row: pa.RecordBatch) -> pa.Table:
-        n = np.bincount(np.minimum(Bucket(row, words).pair_count, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-        return pa.table({"r": np.arange(1, DISCOUNTED + 2), "n": n[1:DISCOUNTED + 2]})
-
-    few = _by_bucket(table, count_counts, "r long, n long").groupBy("r").agg(F.sum("n")).collect()
-    ratios = discounts({r[0]: r[1] for r in few})
-
-    def history_sums(row: pa.RecordBatch) -> pa.Table:
-        b = Bucket(row, words)
-        seen = b.pair_count > 0
-        history, n = b.pair_history[seen], b.pair_count[seen]
-        names, at = np.unique(history, return_inverse=True)
-        return pa.table({"history": names, "n": np.bincount(at, n, len(names)),
-                         "kept": np.bincount(at, discounted(n, ratios), len(names)),
-                         "seen": np.bincount(at, words.probability(b.word_count[b.pair_word[seen]]), len(names))})
-
-    sums = _by_bucket(table, history_sums, "history long, n double, kept double, seen double").groupBy(
-        "history").agg(F.sum("n"), F.sum("kept"), F.sum("seen")).collect()  # at most HISTORIES + 2 rows
-    total, backoff = np.full(len(words.top) + 2, SPARE), np.ones(len(words.top) + 2)
-    for history, n, kept, seen in sums:
-        total[history] += n
-        backoff[history] = (1 - kept / (n + SPARE)) / (1 - min(seen, 1 - words.unseen))
-
-    def score(row: pa.RecordBatch) -> pa.Table:
-        b = Bucket(row, words)
-        n, history, count = b.pair_count, b.pair_history, b.word_count[b.pair_word]
-        p = np.where(n > 0, discounted(n, ratios) / total[history], backoff[history] * words.probability(count))
-        values = (np.log10(p)[b.pair], np.log10((count + 1) / (words.tokens + words.distinct + 1))[b.pair],
-                  (count > 0)[b.pair])
-        place = np.repeat(np.arange(len(b.sizes)), b.sizes) << 32 | (b.doc >> 1).astype(np.int64)
-        names, at = np.unique(place, return_inverse=True)
-        sums = [np.bincount(at, v, len(names)) for v in values]
-        return pa.table({"chunk": np.array(b.chunks)[names >> 32], "place": names & 0xFFFFFFFF, "score": sums[0],
-                         "base_score": sums[1], "n_known": sums[2].astype(np.int64)})
-
-    parts = _by_bucket(table, score, "chunk long, place long, score double, base_score double, n_known long")
-    sums = parts.groupBy("chunk", "place").agg(*[F.sum(c).alias(c) for c in ("score", "base_score", "n_known")])
-    names = table.where("bucket < 0").select(F.col("chunks")[0].alias("chunk"), F.posexplode(F.arrays_zip("doc_ids", "lengths"))).select(
-        "chunk", F.col("pos").cast("long").alias("place"), F.col("col.doc_ids").alias(doc_id),
-        F.col("col.lengths").alias("n_tokens"))
-    return names.join(sums, ["chunk", "place"]).select(
+    table = stored(count_pairs(chunk_pairs(docs, doc_id, text, learn, words, buckets), words), "katz")
+    few = table.agg(*[F.sum(f"times_{r}") for r in range(1, DISCOUNTED + 2)]).first()
+    ratios = discounts({r: n or 0 for r, n in enumerate(few, 1)})
+
+    schema = T.StructType([
+        T.StructField(doc_id, docs.schema[doc_id].dataType), T.StructField("n_tokens", T.LongType()),
+        T.StructField("n_known", T.LongType()), T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
+
+    def score(rows: pa.Table) -> pa.Table:
+        chunk = rows.filter(pc.is_valid(rows["lengths"]))
+        lengths = chunk["lengths"].combine_chunks().flatten().to_numpy()
+        token, pair = (np.frombuffer(chunk[c][0].as_py(), np.uint32) for c in ("token", "pair"))
+        answers = rows.filter(pc.is_valid(rows["counts"])).select(["bucket", "counts"]).sort_by("bucket")
+        n = np.frombuffer(b"".join(answers["counts"].to_pylist()), np.int64)[pair]
+        own = rows.filter(pc.is_valid(rows["at"]))
+        at, count, backoff = own["at"].to_numpy(), np.zeros(token.max() + 1, np.int64), np.ones(token.max() + 1)
+        count[at], backoff[at] = own["n"].to_numpy(), own["backoff"].to_numpy()
+        history, alone = histories(token, lengths), count[token]
+        p = np.where(n > 0, discounted(n, ratios) / (count[history] + SPARE), backoff[history] * words.probability(alone))
+        base = np.log10((alone + 1) / (words.tokens + words.distinct + 1))
+        known, base, full = (np.add.reduceat(x, np.cumsum(lengths) - lengths) for x in ((alone > 0).astype(np.int64), base, np.log10(p)))
+        return pa.Table.from_arrays([chunk["doc_ids"].combine_chunks().flatten(), *map(pa.array, (lengths, known, base, full))],
+                                    names=schema.names)
+
+    chunks = table.where("lengths is not null").select("chunk", "doc_ids", "lengths", "token", "pair")
+    answers = table.where("counts is not null").select("chunk", "bucket", "counts")
+    names = table.where("names is not null").select("chunk", F.posexplode("names").alias("at", "word"))
+    weights = names.join(word_weights(counts, table, words, ratios), "word").select("chunk", "at", "n", "backoff")
+    parts = chunks.unionByName(answers, True).unionByName(weights, True)
+    return parts.groupBy("chunk").applyInArrow(score, schema).select(
         doc_id, "n_tokens", "n_known", F.lit(words.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -134,6 +134,14 @@ def test_backoff_matches_a_direct_computation(spark):
         assert abs(found[i].score - expected) < 1e-9
 
 
+def test_rare_words_keep_their_own_histories(spark):
+    # More words than the most frequent ones, all alike, so all texts must be equally likely.
+    pairs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.expr("concat('a', id, ' b', id)").alias("text"))
+    scored = katz.score_texts(pairs.withColumn("learn", F.lit(True)), "learn")
+    low, high, n = scored.agg(F.min("score"), F.max("score"), F.count("*")).first()
+    assert n == 30_000 and high - low < 1e-9
+
+
 def test_simhash_components_match_brute_force(docs):
     prints = [simhash.fingerprint((t or "").encode(), 3) for t in TEXTS]
     group = list(range(len(TEXTS)))
