@@ -142,6 +142,13 @@ def test_rare_words_keep_their_own_histories(spark):
     assert n == 30_000 and high - low < 1e-9
 
 
+def test_a_chunk_sends_each_word_pair_once(spark):
+    table = spark.createDataFrame([(1, "a b " * 5000, True)], "doc_id long, text string, learn boolean")
+    words = katz.Words(katz.word_counts(table, "text"))
+    rows = katz.chunk_pairs(table, "doc_id", "text", "learn", words, 3).where("bucket >= 0").collect()
+    assert sum(len(r.word) for r in rows) == 8 * 4  # start-a, a-b, b-a and b-end
+
+
 def test_simhash_components_match_brute_force(docs):
     prints = [simhash.fingerprint((t or "").encode(), 3) for t in TEXTS]
     group = list(range(len(TEXTS)))
