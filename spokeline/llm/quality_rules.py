@@ -16,13 +16,10 @@ SPACE = r"[ \t\n\x0B\f\r]+"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8
 
-# Hashed n-grams are the last characters of a word with those of the next one.
-ENDING = 2
+# Single words and pairs of neighbours share these buckets.
 BUCKETS = 10_000
-# Mean log ratio per n-gram, in nats, from which a document is kept.
+# Mean log ratio per word, in nats, from which a document is kept.
 THRESHOLD = -0.12
-# Trusted documents that the target multinomial is counted on.
-MAX_TRUSTED = 20_000
 # N-grams with the raw corpus's shares that smooth each bucket.
 PRIOR = 100
 
@@ -39,24 +36,26 @@ def _with_next(values: str, step: int, combine: Callable[[Column, Column], Colum
 
 
 def _ngrams(words: str, buckets: int) -> Column:
-    """Buckets, from 0, of each word's ending with the next one's; the last is paired with the end of the text."""
-    return _with_next(words, 1, lambda a, b: F.pmod(F.xxhash64(
-        F.substring(a, -ENDING, ENDING), F.substring(b, -ENDING, ENDING)), F.lit(buckets)).cast("int"))
+    """Buckets, from 0, of all words and of each word with the next one; the last is paired with the end of the text."""
+    def bucket(*parts: Column) -> Column:
+        return F.pmod(F.xxhash64(*parts), F.lit(buckets)).cast("int")
+
+    return F.concat(F.transform(words, lambda a: bucket(a)),
+                    _with_next(words, 1, lambda a, b: bucket(a, F.lit(" "), b)))
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text",
-               buckets: int = BUCKETS, max_trusted: int = MAX_TRUSTED) -> list[float]:
+               buckets: int = BUCKETS) -> list[float]:
     """Per bucket, log of its share among trusted documents over its share in all of ``docs``.
 
     All documents are counted.  ``trusted`` has the ids of trusted ones in
-    ``doc_id``; with more than ``max_trusted``, those with the smallest hashes
-    count.  Both shares get ``PRIOR`` further n-grams of the raw corpus, so a
-    rare bucket says little.
+    ``doc_id``.  Both shares get ``PRIOR`` further n-grams of the raw corpus, so
+    a rare bucket says little.
     """
     target = (trusted.select(F.col(doc_id).alias("_id")).where("_id is not null").distinct()
-              .orderBy(F.xxhash64("_id"), "_id").limit(max_trusted).withColumn("_trusted", F.lit(1)))
-    words = (docs.select(F.col(doc_id).alias("_id"), words_of(text).alias("_words"))
-             .join(F.broadcast(target), "_id", "left"))  # at most max_trusted ids
+              .withColumn("_trusted", F.lit(1)))
+    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(target, "_id", "left")
+    words = texts.select("_trusted", words_of("_text").alias("_words"))
     grams = words.select("_trusted", F.explode_outer(_ngrams("_words", buckets)).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("target"))
     counts = [r for r in counts.collect() if r.bucket is not None]  # null: texts without words
@@ -107,7 +106,7 @@ def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
 
     A document fails the base rules with fewer than ``min_words`` words or with
     more than ``max_repeat_percent`` percent of its words in repeated windows
-    of eight.  Of the others, those whose mean log ratio per n-gram reaches
+    of eight.  Of the others, those whose mean log ratio per word reaches
     ``threshold`` are kept.  Null and empty texts have no words and fail.
     Every row is judged by itself: repeated rows are judged alike, an empty
     table stays empty.  Columns of the input with the names of new ones are

@@ -198,6 +198,14 @@ def test_quality_rules(docs):
     assert sum(found[i].kept for i in range(12, len(TEXTS))) >= 0.9 * sum(not found[i].base_failed for i in range(12, len(TEXTS)))
 
 
+def test_the_likelihood_ratio_reads_whole_words(spark):
+    # Both kinds of text end alike in every word.
+    rows = [(i, ("stone flower " if i % 2 else "crane shower ") * 50) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(quality_rules.judge(table, table.where("doc_id % 2 = 1").select("doc_id")))
+    assert all(found[i].log_ratio > found[i - 1].log_ratio + 0.1 for i in range(1, 40, 2))
+
+
 def test_mixture_has_the_target_weights(spark):
     rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"),
                                     F.when(F.col("id") < 5000, "big").otherwise("small").alias("source"))
