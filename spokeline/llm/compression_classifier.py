@@ -22,6 +22,8 @@ DICTIONARY_BYTES = 96 << 10
 # Longer texts are compressed in pieces, or they would soon only resemble themselves.
 PIECE = 1024
 LEVEL = 9
+# Bytes that enter a dictionary together.
+SEGMENT = 256
 # Labelled documents of each class that the model is fitted on.
 PER_CLASS = 3000
 
@@ -40,10 +42,9 @@ class CompressionClassifier:
 
     @cached_property
     def compressors(self) -> list[zstandard.ZstdCompressor]:
-        raw = zstandard.DICT_TYPE_RAWCONTENT
         out = []
         for data in (self.good, self.bad):
-            words = zstandard.ZstdCompressionDict(data, dict_type=raw)
+            words = zstandard.ZstdCompressionDict(data)
             words.precompute_compress(level=LEVEL)
             out.append(zstandard.ZstdCompressor(dict_data=words, write_content_size=False, write_dict_id=False))
         return out
@@ -83,11 +84,12 @@ def fit(texts: list[tuple[int, bytes]]) -> CompressionClassifier:
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    """The start of each text in turn until the dictionary is full, then more of each."""
-    if not texts:
-        return b" " * 8
-    each = max(256, DICTIONARY_BYTES // len(texts))
-    return b"\n".join(t[:each] for t in texts)[:DICTIONARY_BYTES].ljust(8)
+    """All the texts if they fit, or else what is most common in them, in all their parts."""
+    whole = b"\n".join(texts)
+    if len(whole) <= DICTIONARY_BYTES:
+        return whole.ljust(8)
+    parts = [t[i:i + PIECE] for t in texts for i in range(0, len(t), PIECE)]
+    return zstandard.train_dictionary(DICTIONARY_BYTES, parts, k=SEGMENT, d=8, level=LEVEL).as_bytes()
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -229,6 +229,13 @@ def test_classifiers_on_held_out_text():
     assert field.predict([*good[40:], *bad[40:], b"", b"12 !"])[0] == ["x"] * 20 + ["y"] * 20 + ["und"] * 2
 
 
+def test_dictionaries_learn_from_all_parts_of_all_texts():
+    # Only later texts have the phrase, and only near their end.
+    phrase = "a phrase of the later texts"
+    texts = [f"{prose(200)} {phrase if i >= 500 else ''} {prose(5)}".encode() for i in range(1000)]
+    assert phrase.encode() in compression_classifier._dictionary(texts)
+
+
 def test_forward_backward_matches_all_paths():
     rng = np.random.default_rng(0)
     scores, turns = rng.normal(size=(4, 2)), rng.normal(size=(2, 2))
