@@ -20,10 +20,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=3, keep=["doc_id"])
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near copies, the row with the smallest id; one without an id only if none has one."""
+    # Ids may repeat or be missing, so each row also gets a number of its own.
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    groups = simhash.near_duplicates(docs.withColumn("row", row), "row", shingle=3, max_bits=3, keep=docs.columns)
+    return groups.where("row.number = component_id.number").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

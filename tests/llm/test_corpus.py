@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from spokeline.llm import (compression_classifier, decontaminate, katz, language_crf, mixing, paragraphs, quality_rules,
                            rans, repeated_text, simhash, token_files)
 from spokeline.sources.outputs import run_folder
@@ -158,6 +159,13 @@ def test_simhash_components_match_brute_force(docs):
     assert [found[i].component_id for i in range(len(TEXTS))] == group
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    a, b, c = (prose(100) for _ in range(3))
+    rows = [(1, a), (1, a), (None, b), (None, b), (3, c), (3, a), (None, a)]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, a), (None, b), (3, c)], key=str)
+
+
 def test_shared_passages_are_found(docs):
     found = by_id(paragraphs.shared_passages(docs))
     assert {5, 6, 7} <= set(found) and {9, 10} <= set(found)
