@@ -75,8 +75,14 @@ def _hashed(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.cumsum([len(line) for line in lines])
 
 
+def _bands(words: np.ndarray) -> np.ndarray:
+    """A hash for each band of minima over the words' sequences."""
+    turned = np.unique(sequences(words, SHINGLE)) * _TURNS
+    return sequences((turned ^ turned >> np.uint64(31)).min(1), ROWS)[::ROWS].view(np.int64)
+
+
 def find_units(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``(doc_id, start, n, unit, bands)``: lines, with their bands, and spans, without; ``unit`` hashes the words."""
+    """``(doc_id, start, n, unit, bands)``: lines, with their bands, and without any spans and lines below ``SHINGLE`` words; ``unit`` hashes the words."""
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,16 +98,13 @@ def find_units(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                     unit.append(sequences(words, SPAN)[spans])
                     bands += [None] * len(spans)
                     for low, high in zip(np.r_[0, ends[:-1]], ends, strict=True):
-                        if high - low < SPAN:
+                        if high == low:
                             continue
-                        own = np.unique(sequences(words[low:high], SHINGLE))
-                        turned = own * _TURNS
-                        minima = (turned ^ turned >> np.uint64(31)).min(1)
                         doc.append(i)
                         start.append(int(low))
                         size.append(int(high - low))
                         unit.append(_whole(words[low:high]))
-                        bands.append(sequences(minima, ROWS)[::ROWS].view(np.int64))
+                        bands.append(_bands(words[low:high]) if high - low >= SHINGLE else None)
                 yield pa.RecordBatch.from_arrays([
                     part[doc_id].take(pa.array(doc, pa.int64())), pa.array(start, pa.int32()), pa.array(size, pa.int32()),
                     pa.array(np.concatenate([np.empty(0, np.uint64), *unit]).view(np.int64)),
@@ -200,14 +203,15 @@ def pairs_apart(apart: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document that shares lines or passages: ``doc_id``, ``class_id``, ``n_removed`` and ``passages``.
-
-    ``passages`` are runs of words, from ``start`` to before ``end``, in order
-    of their start; ``removed`` is false for the first occurrence in the corpus,
-    which stays.  ``class_id`` is the smallest id of a document that shares one of
-    them.  Lines and passages shorter than ``SPAN`` words, and with them null and
-    empty texts, are left alone, as is what repeats only inside one document.
-    Rows with equal ids, or without an id, count as one document.
+    """One row per document: ``doc_id``, ``class_id``, ``n_removed`` and ``passages``.
+
+    ``passages`` are the lines and runs of words it shares with others, from
+    ``start`` to before ``end``, in order of their start; ``removed`` is false for
+    the first occurrence in the corpus, which stays.  ``class_id`` is the smallest id
+    of a document that shares one of them, or else the document's own.  Lines of
+    fewer than ``SHINGLE`` words are shared only if they are equal.  Parts of lines
+    shorter than ``SPAN`` words are left alone, as is what repeats only inside one
+    document.  Rows with equal ids, or without an id, count as one document.
     """
     units = stored(find_units(docs, doc_id, text), "paragraphs")
     links = similar_lines(docs, units, doc_id, text)
@@ -221,6 +225,7 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     spots = named.join(several, "class").select(
         "doc_id", F.col("first.doc_id").alias("class_id"), F.struct(
             "start", (F.col("start") + F.col("n")).alias("end"), (place != F.col("first")).alias("removed")).alias("spot"))
-    return spots.groupBy("doc_id").agg(
-        F.min("class_id").alias("class_id"), F.count(F.when(F.col("spot.removed"), 1)).alias("n_removed"),
+    every = spots.unionByName(docs.select(F.col(doc_id).alias("doc_id")).distinct(), allowMissingColumns=True)
+    return every.groupBy("doc_id").agg(
+        F.coalesce(F.min("class_id"), "doc_id").alias("class_id"), F.count(F.when(F.col("spot.removed"), 1)).alias("n_removed"),
         F.array_sort(F.collect_set("spot")).alias("passages"))

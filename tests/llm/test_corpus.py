@@ -168,10 +168,19 @@ def test_one_row_of_each_group_of_copies_stays(spark):
 
 def test_shared_passages_are_found(docs):
     found = by_id(paragraphs.shared_passages(docs))
-    assert {5, 6, 7} <= set(found) and {9, 10} <= set(found)
+    assert set(found) == set(range(len(TEXTS)))
+    assert found[9].passages and found[10].passages
     assert all(found[i].class_id == 5 for i in (5, 6, 7))
     assert found[5].n_removed == 0 and found[6].n_removed > 0
-    assert not set(found) & {0, 1, 2, 3, 4, 8, 11}
+    assert all(found[i].class_id == i and not found[i].passages for i in (0, 1, 2, 3, 4, 8, 11))
+
+
+def test_short_lines_are_shared_too(spark):
+    notice = prose(12)
+    texts = [f"{prose(40)}\n{notice}", f"{notice}\n{prose(30)}", f"{prose(30)}\nthe end", f"the end\n{prose(40)}", prose(30)]
+    found = by_id(paragraphs.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].class_id for i in range(5)] == [0, 0, 2, 2, 4]
+    assert [found[i].n_removed for i in range(5)] == [0, 1, 0, 1, 0]
 
 
 def test_no_similar_line_stays_apart(spark):
