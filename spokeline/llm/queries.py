@@ -11,9 +11,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from spokeline.llm import (compression_classifier, decontaminate, katz, language_crf, mixing, paragraphs,
-                           quality_rules, repeated_text, simhash, token_files)
-from spokeline.sources.outputs import run_folder
+from spokeline.llm import (chat_format, compression_classifier, decontaminate, katz, language_crf, mixing, paragraphs,
+                           prefix_tree, quality_rules, repeated_text, simhash, token_alignment, token_files)
+from spokeline.sources.outputs import run_folder, stored
 
 END_ID = 2
 
@@ -112,3 +112,30 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def shared_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share paragraphs or passages with others, and which of these to remove."""
     return paragraphs.shared_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how usual its matches are in all of them."""
+    path_a, path_b = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment.align_tokens(_table(spark, folder, "documents"), path_a, path_b, keep=["doc_id"])
+    n_links = F.size("links").cast("long")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    kept = stored(aligned.select("doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"),
+                                 digest.alias("groups_sha256"), "links"), "aligned_tokens")
+    return token_alignment.score_links(kept, token_alignment.link_counts(kept))
+
+
+def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Shared beginnings of conversations, and the text that computing each of them once would save."""
+    return prefix_tree.prefix_tree(turns, conversations).withColumnRenamed("saved_chars", "saved_tokens")
+
+
+def formatted_chats(records: DataFrame) -> DataFrame:
+    """Conversations written in the chat format and read back: checksums of their turns and of the text to learn from."""
+    spark, files = records.sparkSession, run_folder(records.sparkSession, "chats")
+    chat_format.format_chats(records, keep=["conv_id"]).write.parquet(files)
+    read = chat_format.read_chats(spark.read.parquet(files), keep=["conv_id", "chat"])
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+                       F.length("learned_text").cast("long").alias("loss_chars"),
+                       F.sha2("learned_text", 256).alias("loss_sha256"), F.length("chat").cast("long").alias("formatted_chars"))
