@@ -28,7 +28,8 @@ def pieces(batch: pa.RecordBatch, text: str, limit: int = PIECE_BYTES) -> Iterat
 
 def with_text_columns(df: DataFrame, text: str, fields: Sequence[T.StructField],
                       make: Callable[[pa.RecordBatch, list[bytes]], Sequence],
-                      keep: Sequence[str] | None = None, reads: Sequence[str] = ()) -> DataFrame:
+                      keep: Sequence[str] | None = None, reads: Sequence[str] = (),
+                      piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """``df`` with the columns ``fields`` that ``make`` derives from the texts.
 
     ``make`` gets a piece of the table and its texts and returns one array or
@@ -46,7 +47,7 @@ def with_text_columns(df: DataFrame, text: str, fields: Sequence[T.StructField],
 
         types = [to_arrow_type(f.dataType) for f in fields]
         for batch in batches:
-            for part, texts in pieces(batch, text):
+            for part, texts in pieces(batch, text, piece_bytes):
                 made = [pa.array(x, t) for x, t in zip(make(part, texts), types, strict=True)]
                 old = [part.column(part.schema.get_field_index(c)) for c in kept]
                 yield pa.RecordBatch.from_arrays(old + made, names=kept + [f.name for f in fields])

@@ -118,9 +118,8 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers match in each document, and how usual its matches are in all of them."""
     path_a, path_b = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     aligned = token_alignment.align_tokens(_table(spark, folder, "documents"), path_a, path_b, keep=["doc_id"])
-    n_links = F.size("links").cast("long")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    kept = stored(aligned.select("doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"),
+    kept = stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"),
                                  digest.alias("groups_sha256"), "links"), "aligned_tokens")
     return token_alignment.score_links(kept, token_alignment.link_counts(kept))
 

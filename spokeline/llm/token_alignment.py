@@ -13,7 +13,6 @@ however large the corpus is, and a table of their counts fits into every task.
 from __future__ import annotations
 
 import json
-import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -31,8 +30,8 @@ STRETCH = 1 << 20
 CUT = re.compile(r"(?<=\S) (?=\S)")
 # The fast encoder's pattern engine overflows on longer runs of white space.
 LONG_SPACE = re.compile(r"\s{500000}")
-
-LINK = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())])
+# Tokens take far more memory than their text.
+PIECE_BYTES = 1 << 20
 
 
 def common_ends(a: Sequence[int], b: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -88,11 +87,8 @@ class ByteTokenizer:
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.slow = Tokenizer.from_file(path)
-        self.slow.encode_special_tokens = True
+        self.path = path
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
         # Printable bytes stand for themselves, the others for the characters from 256 on.
@@ -111,8 +107,12 @@ class ByteTokenizer:
         return np.concatenate([self._encode(" " + part) for part in stretches(text)])
 
     def _encode(self, text: str) -> np.ndarray:
-        if LONG_SPACE.search(text):
-            return np.array(self.slow.encode(text, add_special_tokens=False).ids)
+        if len(text) > 500_000 and LONG_SPACE.search(text):
+            from tokenizers import Tokenizer
+
+            slow = Tokenizer.from_file(self.path)
+            slow.encode_special_tokens = True
+            return np.array(slow.encode(text, add_special_tokens=False).ids)
         return self.encoding.encode_to_numpy(text, disallowed_special=())
 
 
@@ -135,31 +135,37 @@ class PieceTokenizer:
 
 
 @lru_cache(maxsize=1)
-def _tokenizers(path_a: str, path_b: str) -> list[tuple]:
-    """Each tokenizer with its tokens' lengths and its ids as text."""
-    made = [ByteTokenizer(path_a), PieceTokenizer(path_b)]
-    return [(t, np.array([len(x) for x in t.tokens]), [str(i) for i in range(len(t.tokens))]) for t in made]
-
-
-def align_text(text: bytes, path_a: str, path_b: str) -> tuple[int, int, str, np.ndarray, np.ndarray]:
-    """Numbers of tokens, the groups as text, and the linked ids of both sides."""
-    (a, length_a, name_a), (b, length_b, name_b) = _tokenizers(path_a, path_b)
-    nothing = 0, 0, "", np.empty(0, int), np.empty(0, int)
-    if not text:
+def _tokenizers(path_a: str, path_b: str) -> tuple:
+    """Both tokenizers, their tokens' lengths, and all ids as text: those of ``a`` before a comma and
+    before a bar, then those of ``b`` before a comma and before a semicolon."""
+    a, b = ByteTokenizer(path_a), PieceTokenizer(path_b)
+    names = [f"{i}{end}" for t, ends in ((a, ",|"), (b, ",;")) for end in ends for i in range(len(t.tokens))]
+    return a, b, *(np.array([len(x) for x in t.tokens]) for t in (a, b)), names
+
+
+def align_text(text: bytes, path_a: str, path_b: str) -> tuple[int, int, int, str, bytes]:
+    """Numbers of tokens and groups, the groups as text, and the last ids of each group."""
+    a, b, length_a, length_b, names = _tokenizers(path_a, path_b)
+    nothing = 0, 0, 0, "", b""
+    try:
+        decoded = text.decode()
+    except UnicodeDecodeError:
         return nothing
-    decoded, whole = text.decode(errors="replace"), b" " + text
-    ids_a, ids_b = a.encode(decoded), b.encode(decoded)
-    list_a, list_b = ids_a.tolist(), ids_b.tolist()
-    if any(b"".join(map(t.tokens.__getitem__, ids)) != whole for t, ids in ((a, list_a), (b, list_b))):
+    # The byte-level tokens of valid UTF-8 always are its bytes.
+    if not text or b"".join(map(b.tokens.__getitem__, (ids_b := b.encode(decoded)).tolist())) != b" " + text:
         return nothing
+    ids_a = a.encode(decoded).astype(np.int64)
     left, right = common_ends(np.cumsum(length_a[ids_a]).tolist(), np.cumsum(length_b[ids_b]).tolist())
-    names_a, names_b = [name_a[i] for i in list_a], [name_b[i] for i in list_b]
-    groups, i, j = [], 0, 0
-    for x, y in zip(left.tolist(), right.tolist(), strict=True):
-        groups.append((names_a[i] if x == i + 1 else ",".join(names_a[i:x])) + "|"
-                      + (names_b[j] if y == j + 1 else ",".join(names_b[j:y])))
-        i, j = x, y
-    return len(ids_a), len(ids_b), ";".join(groups), ids_a[left - 1], ids_b[right - 1]
+    # Tokens of both sides in the order of the groups; the last of each side has another mark after it.
+    name_a, name_b = ids_a.copy(), ids_b + 2 * len(a.tokens)
+    name_a[left - 1] += len(a.tokens)
+    name_b[right - 1] += len(b.tokens)
+    merged = np.empty(len(ids_a) + len(ids_b), np.int64)
+    merged[np.arange(len(ids_a)) + np.repeat(np.r_[0, right[:-1]], np.diff(left, prepend=0))] = name_a
+    merged[np.arange(len(ids_b)) + np.repeat(left, np.diff(right, prepend=0))] = name_b
+    groups = "".join(map(names.__getitem__, merged.tolist()))[:-1]
+    links = np.stack([ids_a[left - 1], ids_b[right - 1]], axis=1)
+    return len(ids_a), len(ids_b), len(left), groups, links.astype(np.min_scalar_type(max(len(a.tokens), len(b.tokens)))).tobytes()
 
 
 def align_tokens(docs: DataFrame, path_a: str, path_b: str, text: str = "text",
@@ -168,29 +174,39 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, text: str = "text",
 
     ``path_a`` is a byte-level ``tokenizers`` file, ``path_b`` a
     ``sentencepiece`` model, both on every machine.  New columns: ``n_a`` and
-    ``n_b`` (tokens), ``groups`` (text such as ``5,7|9;3|4,4``: ids of both
-    sides of each group, in order) and ``links`` (the last ids of each group).
+    ``n_b`` (tokens), ``n_groups``, ``groups`` (text such as ``5,7|9;3|4,4``:
+    ids of both sides of each group, in order) and ``links`` (the last ids of
+    each group, packed for ``link_counts`` and ``score_links``).
 
     Texts that are null or empty, or from whose tokens one tokenizer can't
     give back the text, have no tokens and no groups.  Repeated rows are
     aligned each for itself.  Long texts are encoded in stretches between
-    words, with the same ids.  An input column named like a new one is replaced.
+    words, with the ids of the whole text.  An input column named like a new
+    one is replaced.
     """
-    fields = [T.StructField("n_a", T.LongType()), T.StructField("n_b", T.LongType()),
-              T.StructField("groups", T.StringType()), T.StructField("links", T.ArrayType(LINK))]
+    fields = [*(T.StructField(n, T.LongType()) for n in ("n_a", "n_b", "n_groups")),
+              T.StructField("groups", T.StringType()), T.StructField("links", T.BinaryType())]
+    return with_text_columns(docs, text, fields, lambda _, texts: list(zip(*[align_text(t, path_a, path_b) for t in texts], strict=True)),
+                             keep=keep, piece_bytes=PIECE_BYTES)
 
-    def make(_: pa.RecordBatch, texts: list[bytes]) -> Sequence:
-        n_a, n_b, groups, left, right = zip(*[align_text(t, path_a, path_b) for t in texts], strict=True)
-        ends = np.cumsum([0, *map(len, left)])
-        ids = [pa.array(np.concatenate(side).astype(np.int32)) for side in (left, right)]
-        return n_a, n_b, groups, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(ids, ["a", "b"]))
 
-    return with_text_columns(docs, text, fields, make, keep=keep)
+def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All links of a batch as ``a << 32 | b``, and where those of each row end."""
+    groups, packed = (batch.column(batch.schema.get_field_index(c)) for c in ("n_groups", "links"))
+    ends, packed = np.cumsum(groups.to_numpy()), b"".join(packed.to_pylist())
+    ids = np.frombuffer(packed, f"u{len(packed) // (2 * ends[-1])}" if packed else "u2").reshape(-1, 2).astype(np.int64)
+    return (ids[:, 0] << 32) + ids[:, 1], ends
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """``(a, b, count, best)``: how often two ids are linked; ``best`` if no other ``a`` has more links with ``b``."""
-    counts = aligned.select(F.explode("links").alias("x")).groupBy("x.a", "x.b").agg(F.count("*").alias("count"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links, count = np.unique(_links(batch)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (links >> 32, links & 0xFFFFFFFF, count)], names=["a", "b", "n"])
+
+    counts = (aligned.select("n_groups", "links").mapInArrow(run, "a long, b long, n long")
+              .groupBy("a", "b").agg(F.sum("n").alias("count")))
     return counts.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy("b")))
 
 
@@ -202,20 +218,19 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     result of ``link_counts`` over the same rows; it goes to every task, which
     its limited size (see above) allows.
     """
-    table = counts.select(F.expr("a * 4294967296L + b").alias("key"), "count", "best").sort("key").toArrow()
+    table = counts.select(F.shiftleft("a", 32) + F.col("b"), "count", "best").toArrow()
     key, count, best = (c.to_numpy() for c in table.columns)
+    order = np.argsort(key)
+    key, count, best = key[order], count[order], best[order]
     kept = [c for c in aligned.columns if c not in ("links", "n_best", "count_sum")]
     schema = T.StructType([aligned.schema[c] for c in kept]
                           + [T.StructField("n_best", T.LongType()), T.StructField("count_sum", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = batch.column(batch.schema.get_field_index("links"))
-            flat = links.flatten()
-            a, b = (flat.field(i).to_numpy().astype(np.int64) for i in (0, 1))
-            place = np.searchsorted(key, (a << 32) + b)
-            ends = np.r_[0, np.cumsum(links.value_lengths().to_numpy())]
-            sums = [np.diff(np.r_[0, np.cumsum(x[place], dtype=np.int64)][ends]) for x in (best, count)]
+            links, ends = _links(batch)
+            place = np.searchsorted(key, links)
+            sums = [np.diff(np.r_[0, np.cumsum(x[place], dtype=np.int64)][np.r_[0, ends]]) for x in (best, count)]
             yield pa.RecordBatch.from_arrays([batch.column(batch.schema.get_field_index(c)) for c in kept]
                                              + [pa.array(s) for s in sums], names=schema.names)
 
