@@ -1,34 +1,51 @@
 """Pairs of items that share a basket.
 
 Lines are first collapsed to ``(basket, item, multiplicity)``, so a basket with
-the same product on several lines contributes one row per product.  The
-self-join is an equi-join on the basket id (hash partitioned, no nested loop)
-with an ``item1 < item2`` residual; the number of pairs of *lines* for two
-products is the product of their multiplicities.  The join key is the basket,
-so a product that sits in a tenth of all baskets does not concentrate work on
-one task; the largest task is bounded by the largest basket.
+the same product on several lines contributes one row per product; the number
+of pairs of *lines* for two products is the product of their multiplicities.
+
+A basket's items are dealt into blocks of bounded size, and every two blocks
+(and each block with itself) are joined for themselves.  A usual basket is one
+block.  A huge one becomes many pairs of blocks, which Spark spreads over its
+tasks, so no task has to pair all items of a basket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Items of a basket that one task pairs with as many others at a time.
+BLOCK_ITEMS = 128
+
 
 def basket_items(lines: DataFrame, basket: str = "order_id", item: str = "product_id") -> DataFrame:
     """``(basket, item, mult)``: lines per item within each basket.
 
     The lines are hash-partitioned by basket first: that partitioning also
-    satisfies the grouping by (basket, item) and the self-join on basket, so
-    one exchange of the lines serves the aggregate and both join sides.
+    satisfies the grouping by (basket, item) and the count per basket.
     """
     return lines.repartition(basket).groupBy(basket, item).agg(F.count(F.lit(1)).alias("mult"))
 
 
-def line_pair_counts(lines: DataFrame, basket: str = "order_id", item: str = "product_id") -> DataFrame:
+def paired_blocks(lines: DataFrame, basket: str = "order_id", item: str = "product_id",
+                  block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """``(basket, low, high, side, item, mult)``: each item once per pair of blocks (low <= high) it belongs to."""
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy(basket)) / block_items)
+    items = (basket_items(lines, basket, item).withColumn("blocks", blocks)
+             .withColumn("own", F.pmod(F.xxhash64(item), "blocks")))
+    return items.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        F.col(basket).alias("basket"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+        (F.col("own") > F.col("other")).alias("side"), F.col(item).alias("item"), "mult")
+
+
+def line_pair_counts(lines: DataFrame, basket: str = "order_id", item: str = "product_id",
+                     block_items: int = BLOCK_ITEMS) -> DataFrame:
     """``(item1, item2, pairs)`` over all pairs of lines of one basket with item1 < item2."""
-    items = basket_items(lines, basket, item)
-    a = items.select(F.col(basket), F.col(item).alias("item1"), F.col("mult").alias("m1"))
-    b = items.select(F.col(basket), F.col(item).alias("item2"), F.col("mult").alias("m2"))
-    return (a.join(b, on=basket).where(F.col("item1") < F.col("item2"))
-            .groupBy("item1", "item2").agg(F.sum(F.col("m1") * F.col("m2")).alias("pairs")))
+    placed = paired_blocks(lines, basket, item, block_items)
+    a = placed.where("NOT side").select("basket", "low", "high", F.col("item").alias("a"), F.col("mult").alias("m1"))
+    b = placed.where("side OR low = high").select("basket", "low", "high", F.col("item").alias("b"), F.col("mult").alias("m2"))
+    # Within one block, each pair meets in both orders.
+    return (a.join(b, ["basket", "low", "high"]).where("low < high OR a < b")
+            .groupBy(F.least("a", "b").alias("item1"), F.greatest("a", "b").alias("item2"))
+            .agg(F.sum(F.col("m1") * F.col("m2")).alias("pairs")))

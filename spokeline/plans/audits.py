@@ -323,30 +323,36 @@ def line_reason(known_order: F.Column | None, known_product: F.Column, repeat: F
     return reason
 
 
-def order_lines_validate(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
-    """Split raw order lines into accepted lines and a quarantine with the first broken rule.
+def label_lines(t: RetailTables) -> DataFrame:
+    """All order lines with the first rule they break as ``reason``, NULL for accepted lines.
 
     Of a set of identical lines exactly one is not a 'repeat'.  Which one is
     decided by a grouped ``min`` of a row id (map-side partial aggregation, so
     even a set of copies holding a third of all rows is no hot task) and a
-    join on that unique id.  Accepted lines go to ``output_dir/lines_clean``,
-    the others with their reason to ``output_dir/lines_quarantine``, and the
-    count per reason to ``output_dir/reason_counts``.
+    join on that unique id.
     """
-    t = open_tables(spark, folder)
-    out = output_dir or run_folder(spark, "order_lines_validate")
     lines = t.order_items.withColumn("row_id", F.monotonically_increasing_id())
     keepers = (lines.groupBy(*LINE_COLUMNS).agg(F.min("row_id").alias("row_id"))
                .select("row_id", F.lit(True).alias("kept")))
     orders = t.store_orders.select("order_id").distinct().withColumn("order_known", F.lit(True))
     products = t.table("products").select("product_id", F.lit(True).alias("product_known"))
-    labelled = (lines.join(keepers, "row_id", "left")
-                .join(orders, "order_id", "left")
-                .join(products, "product_id", "left")
-                .select(*LINE_COLUMNS, line_reason(F.col("order_known").isNotNull(),
-                                                   F.col("product_known").isNotNull(),
-                                                   F.col("kept").isNull()).alias("reason")))
-    labelled.write.mode("overwrite").parquet(f"{out}/lines_labelled")
+    return (lines.join(keepers, "row_id", "left")
+            .join(orders, "order_id", "left")
+            .join(products, "product_id", "left")
+            .select(*LINE_COLUMNS, line_reason(F.col("order_known").isNotNull(),
+                                               F.col("product_known").isNotNull(),
+                                               F.col("kept").isNull()).alias("reason")))
+
+
+def order_lines_validate(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Split raw order lines into accepted lines and a quarantine with the first broken rule.
+
+    Accepted lines go to ``output_dir/lines_clean``, the others with their
+    reason to ``output_dir/lines_quarantine``, and the count per reason to
+    ``output_dir/reason_counts``.
+    """
+    out = output_dir or run_folder(spark, "order_lines_validate")
+    label_lines(open_tables(spark, folder)).write.mode("overwrite").parquet(f"{out}/lines_labelled")
     stored = spark.read.parquet(f"{out}/lines_labelled")
     stored.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/lines_clean")
     stored.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/lines_quarantine")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions.measures import line_revenue
+from spokeline.functions.measures import SUM_TYPE, line_revenue
 from spokeline.operators.current import current_orders
 from spokeline.sources.tables import RetailTables
 
@@ -41,6 +41,31 @@ def order_line_totals(t: RetailTables) -> DataFrame:
     )
 
 
+def customer_totals(t: RetailTables) -> DataFrame:
+    """Orders, products, revenue, units and order dates per customer_id, over the lines of current orders.
+
+    Distinct orders and products are counted without multiplying the lines:
+    each order becomes one row per product, its totals stand on the first of
+    them, and rows are summed per customer and product before they are
+    counted per customer.
+    """
+    per_order = t.order_items.groupBy("order_id").agg(
+        F.collect_set("product_id").alias("products"), F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue"))
+    rows = (per_order.join(orders_now(t, "customer_id", "order_date"), "order_id")
+            .select("customer_id", "order_date", "units", "revenue", F.posexplode_outer("products").alias("nth", "product_id")))
+
+    def once(value: str | int) -> F.Column:
+        return F.when(F.coalesce("nth", F.lit(0)) == 0, F.col(value) if isinstance(value, str) else F.lit(value))
+
+    per_product = rows.groupBy("customer_id", "product_id").agg(
+        F.count(once(1)).alias("orders"), F.sum(once("revenue")).alias("revenue"), F.sum(once("units")).alias("units"),
+        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+    return per_product.groupBy("customer_id").agg(
+        F.sum("orders").alias("total_orders"), F.sum("revenue").cast(SUM_TYPE).alias("total_revenue"),
+        F.sum("units").alias("total_quantity_purchased"), F.count("product_id").alias("total_products"),
+        F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"))
+
+
 def known_customers(t: RetailTables, counts: DataFrame) -> DataFrame:
     """Keep rows of ``counts`` whose customer_id has a customers row."""
     return counts.join(t.customers.select("customer_id"), "customer_id", "left_semi")

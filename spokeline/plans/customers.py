@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.measures import (SUM_TYPE, cents, exact_sum, line_revenue,
                                           money_ratio_cents, percent_cents, whole_months)
-from spokeline.plans.common import (CURRENT_ORDERS_SQL, REVENUE_SQL, cents_sql, known_customers,
+from spokeline.plans.common import (CURRENT_ORDERS_SQL, REVENUE_SQL, cents_sql, customer_totals, known_customers,
                                     order_line_totals, orders_now)
 from spokeline.sources.tables import RetailTables, open_tables
 
@@ -200,16 +200,7 @@ WHERE b.n_lines > 0 AND b.total_order = (SELECT max(total_order) FROM base)
 def customer_report_frame(t: RetailTables, as_of: dt.date, min_months: int = 18,
                           vip_revenue: float = 10000) -> DataFrame:
     """The customer report as a DataFrame (see ``customer_report``)."""
-    orders = orders_now(t, "customer_id", "order_date")
-    lines = t.order_items.select("order_id", "product_id", "quantity", line_revenue().alias("revenue"))
-    per_customer = (lines.join(orders, "order_id")
-                    .groupBy("customer_id").agg(
-                        F.count_distinct("order_id").alias("total_orders"),
-                        F.sum("revenue").cast(SUM_TYPE).alias("total_revenue"),
-                        F.sum("quantity").alias("total_quantity_purchased"),
-                        F.count_distinct("product_id").alias("total_products"),
-                        F.min("order_date").alias("first_order"),
-                        F.max("order_date").alias("last_order")))
+    per_customer = customer_totals(t)
     names = t.customers.select(
         "customer_id", F.concat("first_name", F.lit(" "), "last_name").alias("customer_name"))
     life = whole_months("first_order", "last_order")

@@ -52,7 +52,7 @@ def recent_units(t: RetailTables, days: int = RECENT_DAYS) -> DataFrame:
             .groupBy("store_id", "product_id").agg(F.sum("quantity").alias("recent_units")))
 
 
-_RECENT_SQL = f"""
+RECENT_UNITS_SQL = f"""
 WITH {CURRENT_ORDERS_SQL},
 e AS (SELECT max(order_date) AS e FROM cur),
 recent AS (
@@ -75,7 +75,7 @@ def stock_outs_of_sellers(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("stock_row", F.lit(False)).alias("stock_row")))
 
 
-STOCK_OUTS_OF_SELLERS_SQL = _RECENT_SQL + """
+STOCK_OUTS_OF_SELLERS_SQL = RECENT_UNITS_SQL + """
 SELECT r.store_id, r.product_id, CAST(r.recent_units AS BIGINT) AS recent_units,
        CAST(coalesce(s.quantity, 0) AS INTEGER) AS on_hand, s.store_id IS NOT NULL AS stock_row
 FROM recent r LEFT JOIN stocks s ON s.store_id = r.store_id AND s.product_id = r.product_id
@@ -119,7 +119,7 @@ def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("cover_days", F.when(F.col("daily_rate") > 0, F.col("on_hand") / F.col("daily_rate"))))
 
 
-STOCK_COVER_DAYS_SQL = _RECENT_SQL + """
+STOCK_COVER_DAYS_SQL = RECENT_UNITS_SQL + """
 SELECT s.store_id, s.product_id, s.quantity AS on_hand, CAST(coalesce(r.recent_units, 0) AS BIGINT) AS recent_units,
        coalesce(r.recent_units, 0) / 90.0 AS daily_rate,
        CASE WHEN coalesce(r.recent_units, 0) > 0 THEN s.quantity / (r.recent_units / 90.0) END AS cover_days

@@ -18,9 +18,10 @@ from spokeline.functions.measures import (SUM_TYPE, cents, line_discount, line_g
 from spokeline.operators.pairs import line_pair_counts
 from spokeline.operators.sequence import sequence_number
 from spokeline.plans.baskets import first_orders
-from spokeline.plans.common import known_customers, order_line_totals, orders_now
+from spokeline.plans.common import (CURRENT_ORDERS_SQL, REVENUE_SQL, cents_sql, customer_totals, known_customers,
+                                    order_line_totals, orders_now)
 from spokeline.plans.quality import names_with_many_ids_of
-from spokeline.plans.stores import annual_store_revenue_wide
+from spokeline.plans.stores import ANNUAL_STORE_REVENUE_WIDE_SQL, annual_store_revenue_wide
 from spokeline.schema import TABLE_NAMES
 from spokeline.sources.tables import open_tables
 
@@ -146,10 +147,17 @@ def join_self_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_left_outer(spark: SparkSession, folder: str) -> DataFrame:
-    """Every product with each of its lines, and products without lines kept with NULL line columns."""
+    """Every product with each of its lines, and products without lines kept with NULL line columns.
+
+    An outer join can't split the lines of a product that is on many of them,
+    since each part would take the product for unsold.  So sold products come
+    from an inner join, and the others from the set of ids on lines.
+    """
     t = open_tables(spark, folder)
-    return (t.products.select("product_id", "product_name")
-            .join(t.order_items.select("product_id", "order_id", "item_id", "quantity"), "product_id", "left"))
+    products, lines = t.products.select("product_id", "product_name"), t.order_items
+    sold = products.join(lines.select("product_id", "order_id", "item_id", "quantity"), "product_id")
+    unsold = products.join(lines.select("product_id").distinct(), "product_id", "left_anti")
+    return sold.unionByName(unsold, allowMissingColumns=True)
 
 
 def join_aggregates(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,9 +192,7 @@ def agg_count(spark: SparkSession, folder: str) -> DataFrame:
 def agg_count_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct orders and distinct products per customer over the lines of current orders."""
     t = open_tables(spark, folder)
-    return (t.order_items.select("order_id", "product_id").join(orders_now(t, "customer_id"), "order_id")
-            .groupBy("customer_id").agg(F.count_distinct("order_id").alias("orders"),
-                                        F.count_distinct("product_id").alias("products")))
+    return customer_totals(t).select("customer_id", F.col("total_orders").alias("orders"), F.col("total_products").alias("products"))
 
 
 def agg_min_max(spark: SparkSession, folder: str) -> DataFrame:
@@ -448,3 +454,47 @@ FROM p
 FN_DATE_COMPARE_SQL = f"""WITH {_CUR}
 SELECT order_id, shipped_date > required_date AS late, shipped_date <= required_date AS on_time FROM cur
 """
+
+JOIN_SNOWFLAKE_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT i.order_id, i.item_id, s.store_name, o.order_date, p.product_name, c.category_name, i.quantity, i.list_price,
+       i.discount, {REVENUE_SQL} AS revenue
+FROM order_items i JOIN cur o USING (order_id) JOIN products p ON p.product_id = i.product_id
+JOIN categories c ON c.category_id = p.category_id JOIN stores s ON s.store_id = o.store_id
+"""
+
+JOIN_LEFT_OUTER_SQL = """
+SELECT p.product_id, p.product_name, i.order_id, i.item_id, i.quantity
+FROM products p LEFT JOIN order_items i ON i.product_id = p.product_id
+"""
+
+AGG_AVG_SQL = f"""
+SELECT p.category_id, {cents_sql("sum(i.quantity * i.list_price * i.discount)", "count(i.quantity * i.list_price * i.discount)")}
+       AS mean_discount
+FROM order_items i JOIN products p ON p.product_id = i.product_id GROUP BY 1
+"""
+
+AGG_PIVOT_SQL = ANNUAL_STORE_REVENUE_WIDE_SQL
+
+CTE_CHAIN_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+per AS (
+  SELECT o.store_id, p.category_id, CAST(sum({REVENUE_SQL}) AS DECIMAL(38,4)) AS revenue
+  FROM order_items i JOIN products p ON p.product_id = i.product_id JOIN cur o ON o.order_id = i.order_id GROUP BY 1, 2)
+SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY revenue DESC NULLS LAST, category_id NULLS FIRST) AS category_rank
+FROM per
+"""
+
+FN_RATIO_SQL = """
+SELECT order_id, CAST(sum(quantity * list_price * discount) AS DOUBLE)
+       / nullif(CAST(sum(quantity * list_price) AS DOUBLE), 0) AS discount_share
+FROM order_items GROUP BY 1
+"""
+
+# As of 2019-06-30.
+FN_RECENCY_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}, o AS (SELECT customer_id, max(order_date) AS last_order FROM cur GROUP BY 1)
+SELECT *, CAST((2019 - year(last_order)) * 12 + 6 - month(last_order) - CASE WHEN day(last_order) > 30 THEN 1 ELSE 0 END AS BIGINT)
+       AS recency
+FROM o
+"""

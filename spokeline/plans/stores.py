@@ -70,6 +70,16 @@ def annual_store_revenue_wide(spark: SparkSession, folder: str,
                                  for k, v in aliases.items()]).orderBy("year")
 
 
+# For stores 1 to 12.
+ANNUAL_STORE_REVENUE_WIDE_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT year(o.order_date) AS year, {", ".join(
+    f"CAST(round(coalesce(sum({REVENUE_SQL}) FILTER (WHERE o.store_id = {n}), 0), 2) AS DECIMAL(38,2)) AS store_{n}_revenue"
+    for n in range(1, 13))}
+FROM order_items i JOIN cur o USING (order_id) WHERE o.store_id IN (SELECT store_id FROM stores) GROUP BY 1
+"""
+
+
 def top_categories_per_store(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Per store, the ``n`` categories with the highest net revenue, ranked 1..n.
 

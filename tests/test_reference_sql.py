@@ -4,7 +4,8 @@ import datetime as dt
 
 import pytest
 
-from spokeline.plans import audits, baskets, behaviour, customers, inventory, products, quality, staff, stores, trends
+from spokeline.plans import (audits, backlog, baskets, behaviour, customers, inventory, products, quality, staff, stores,
+                             transfers, trends)
 from tests.oracle import assert_same
 
 AS_OF = dt.date(2019, 6, 30)
@@ -68,6 +69,8 @@ CASES = {
     "cohort_retention_monthly": (behaviour.cohort_retention_monthly, {}, behaviour.COHORT_RETENTION_MONTHLY_SQL),
     "cross_store_customers": (behaviour.cross_store_customers, {}, behaviour.CROSS_STORE_CUSTOMERS_SQL),
     "repeat_purchase_interval": (behaviour.repeat_purchase_interval, {}, behaviour.REPEAT_PURCHASE_INTERVAL_SQL),
+    "month_end_order_backlog": (backlog.month_end_order_backlog, {}, backlog.MONTH_END_ORDER_BACKLOG_SQL),
+    "stock_transfer_plan": (transfers.stock_transfer_plan, {}, transfers.STOCK_TRANSFER_PLAN_SQL),
     "next_order_categories": (behaviour.next_order_categories, {}, behaviour.NEXT_ORDER_CATEGORIES_SQL),
 }
 

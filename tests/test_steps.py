@@ -1,12 +1,16 @@
 """Each intermediate step agrees with its SQL statement in DuckDB."""
 
+import datetime as dt
+
 import pytest
 
 from spokeline.plans import steps
 from tests.oracle import assert_same
 
 WITH_SQL = sorted(name[: -len("_SQL")].lower() for name in dir(steps) if name.endswith("_SQL") and
-                  not name.startswith("_"))
+                  not name.startswith("_") and hasattr(steps, name[: -len("_SQL")].lower())
+                  and getattr(steps, name[: -len("_SQL")].lower()).__module__ == steps.__name__)
+PARAMETERS = {"fn_recency": {"as_of": dt.date(2019, 6, 30)}}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -14,10 +18,9 @@ WITH_SQL = sorted(name[: -len("_SQL")].lower() for name in dir(steps) if name.en
 def test_step_matches_sql(spark, request, dataset, name):
     folder = request.getfixturevalue(dataset)
     sql = getattr(steps, f"{name.upper()}_SQL")
-    assert assert_same(getattr(steps, name)(spark, folder), folder, sql) > 0
+    assert assert_same(getattr(steps, name)(spark, folder, **PARAMETERS.get(name, {})), folder, sql) > 0
 
 
-@pytest.mark.parametrize("name", ["join_snowflake", "join_left_outer", "agg_pivot", "cte_chain", "fn_ratio",
-                                  "fn_recency"])
-def test_other_steps_run(spark, sf001, name):
-    assert getattr(steps, name)(spark, sf001).count() > 0
+def test_sort_keeps_its_order(spark, odd):
+    rows = [(-r.list_price, r.product_id) for r in steps.sort_step(spark, odd).collect()]
+    assert rows == sorted(rows)
