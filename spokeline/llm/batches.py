@@ -52,4 +52,4 @@ def with_text_columns(df: DataFrame, text: str, fields: Sequence[T.StructField],
                 old = [part.column(part.schema.get_field_index(c)) for c in kept]
                 yield pa.RecordBatch.from_arrays(old + made, names=kept + [f.name for f in fields])
 
-    return df.select(*dict.fromkeys([*kept, *reads, text])).mapInArrow(run, schema)
+    return df.select(*[f"`{c}`" for c in dict.fromkeys([*kept, *reads, text])]).mapInArrow(run, schema)

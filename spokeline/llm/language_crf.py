@@ -23,6 +23,8 @@ FEATURES = 1 << 16
 UNKNOWN = "und"
 # Documents of each language that the model is fitted on, and the words taken of each.
 PER_LANGUAGE, WORDS_EACH = 500, 200
+# Neighbouring words taken together from a longer text.
+RUN = 25
 # Words in which a word must occur to enter the lexicon.
 LEXICON_COUNT = 5
 STRETCH, EPOCHS, RATE = 50, 3, 0.3
@@ -49,7 +51,7 @@ class LanguageField:
         if not any(map(str.isalpha, word)):
             return []
         names = [f"^{word[:i]}" for i in (1, 2, 3)] + [f"{word[-i:]}$" for i in (1, 2, 3)]
-        names += {word[i:i + 3] for i in range(min(len(word), 24) - 2)} | {f"-{c}" for c in word if c > "\x7f"}
+        names += {word[i:i + 3] for i in range(len(word) - 2)} | {f"-{c}" for c in word if c > "\x7f"}
         if word in self.lexicon:
             names.append(f"={word}")
         return [crc32(n.encode()) % FEATURES for n in names]
@@ -85,9 +87,10 @@ class LanguageField:
         return [self.languages[b] if s else UNKNOWN for b, s in zip(best, some, strict=True)], score
 
 
-def marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Probability of each label at each place, for sequences that follow each other in ``scores``.
+def messages(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each place's own weights of the labels, and what the places up to it and those after it say about them.
 
+    The sequences follow each other in ``scores``; each row may have any scale.
     All sequences are worked through side by side, the longest first.
     """
     order = np.argsort(-lengths, kind="stable")
@@ -104,10 +107,24 @@ def marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray)
         at = starts[:alive[t + 1]] + t
         now = (emission[at + 1] * backward[at + 1]) @ step.T
         backward[at] = now / now.sum(1, keepdims=True)
+    return emission, forward, backward
+
+
+def marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Probability of each label at each place, for sequences that follow each other in ``scores``."""
+    _, forward, backward = messages(scores, lengths, transitions)
     p = forward * backward
     return p / p.sum(1, keepdims=True) if len(p) else p
 
 
+def sampled_words(text: str) -> list[str]:
+    """At most ``WORDS_EACH`` words: runs of neighbours from all parts of the text."""
+    words = text.split()
+    if len(words) <= WORDS_EACH:
+        return words
+    return [w for start in np.linspace(0, len(words) - RUN, WORDS_EACH // RUN).astype(int) for w in words[start:start + RUN]]
+
+
 def fit(texts: list[tuple[str, bytes]], seed: int = 0) -> LanguageField:
     """Train on ``(language, text)`` by stochastic gradient steps on the likelihood of the word labels.
 
@@ -118,7 +135,7 @@ def fit(texts: list[tuple[str, bytes]], seed: int = 0) -> LanguageField:
     n, rng = len(model.languages), np.random.default_rng(seed)
     model.weights, model.transitions = np.zeros((FEATURES, n), np.float32), np.zeros((n, n))
     texts = [texts[i] for i in rng.permutation(len(texts))]
-    words = [(w.lower(), model.languages.index(y)) for y, t in texts for w in t.decode().split()[:WORDS_EACH]]
+    words = [(w.lower(), model.languages.index(y)) for y, t in texts for w in sampled_words(t.decode())]
     counts = Counter(w for w, _ in words)
     model.lexicon = {w for w, c in counts.items() if c >= LEXICON_COUNT}
     words = [(f, y) for w, y in words if (f := model.features(w))]
@@ -146,16 +163,14 @@ def fit(texts: list[tuple[str, bytes]], seed: int = 0) -> LanguageField:
 
 
 def transition_gradient(scores: np.ndarray, labels: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Label changes seen less those expected, with each word's neighbour weighed by its own marginals."""
-    p, n = marginals(scores, lengths, transitions), len(transitions)
+    """Label changes seen less those expected: the likelihood's derivative by each transition."""
+    (emission, forward, backward), n = messages(scores, lengths, transitions), len(transitions)
     inner = np.ones(len(labels), bool)
     inner[np.cumsum(lengths)[lengths > 0] - 1] = False  # the last word of a sequence has no next one
     i = np.flatnonzero(inner)
     seen = np.zeros((n, n))
     np.add.at(seen, (labels[i], labels[i + 1]), 1)
-    step = np.exp(transitions)
-    emission = np.exp(scores[i + 1] - scores[i + 1].max(1, keepdims=True))
-    both = p[i][:, :, None] * step * emission[:, None, :]
+    both = forward[i][:, :, None] * np.exp(transitions) * (emission[i + 1] * backward[i + 1])[:, None, :]
     return seen - (both / both.sum((1, 2), keepdims=True)).sum(0)
 
 
@@ -164,7 +179,8 @@ def identify_languages(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id
     """``docs`` with ``lang_pred`` and ``score``.
 
     Learns from at most ``per_language`` documents of each language in
-    ``labels``.  A text without letters, and any text when nothing was
+    ``labels``, and of each from at most ``WORDS_EACH`` words of all its parts.
+    Whole texts are read to predict.  Repeated rows get the same result.  A text without letters, and any text when nothing was
     learned, is ``und`` with score 0.
     """
     model = fit(labelled_texts(docs, labels, per_language, doc_id, text, label))

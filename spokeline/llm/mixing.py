@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from spokeline.sources.outputs import stored
+
 # Largest mean of one draw; a higher rate is the sum of several draws.
 DRAW_MEAN = 8.0
 # A Poisson variable with mean 8 exceeds this once in 10 ** 27 draws.
 DRAW_MOST = 60
-# Sources, one short row each, that a join may send to every executor.
-BROADCAST_SOURCES = 100_000
 
 
 def source_rates(docs: DataFrame, weights: dict[str, float] | None, epochs: float, source: str, text: str) -> DataFrame:
@@ -55,22 +55,21 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, epochs: float
     drawn alike.  Null is a source of its own, named by no weight.  A source
     without any text keeps its documents ``epochs`` times on average.
     """
-    rates = source_rates(docs, weights, epochs, source, text)
-    if rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
-        rates = F.broadcast(rates)
-    columns = [c for c in docs.columns if c.lower() != "copy"]
-    key = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
-    drawn = (docs.join(rates, F.col(source).eqNullSafe(F.col("_source")))
-             .withColumn("_key", key)
-             .withColumn("_draws", F.greatest(F.ceil(F.col("rate") / DRAW_MEAN), F.lit(1)))
-             .withColumn("_draw", F.explode(F.sequence(F.lit(1).cast("long"), "_draws")))
+    # A small table of its own, so that Spark knows its size when it plans the join.
+    rates = stored(source_rates(docs, weights, epochs, source, text), "source_rates")
+    columns = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "copy"]
+    rows = docs.select(F.struct(*columns).alias("row"), F.col(source).alias("source"),
+                       F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)).alias("key"))
+    drawn = (rows.join(rates, F.col("source").eqNullSafe(F.col("_source")))
+             .withColumn("draws", F.greatest(F.ceil(F.col("rate") / DRAW_MEAN), F.lit(1)))
+             .withColumn("draw", F.explode(F.sequence(F.lit(1).cast("long"), "draws")))
              # 53 random bits
-             .withColumn("_uniform", F.shiftrightunsigned(F.xxhash64("_key", "_draw"), 11) * F.lit(2.0 ** -53))
-             .withColumn("_count", poisson(F.col("rate") / F.col("_draws"), F.col("_uniform")))
-             .where("_count > 0")
-             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_count"))))
-    order = F.xxhash64("_key", "_draw", "_copy", F.lit(seed))
+             .withColumn("uniform", F.shiftrightunsigned(F.xxhash64("key", "draw"), 11) * F.lit(2.0 ** -53))
+             .withColumn("count", poisson(F.col("rate") / F.col("draws"), F.col("uniform")))
+             .where("count > 0")
+             .withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))))
+    order = F.xxhash64("key", "draw", "copy", F.lit(seed))
     # Copies of a draw are numbered within it; draws follow each other in steps of the most a draw can give.
-    number = (F.col("_draw") - 1) * DRAW_MOST + F.col("_copy")
-    return (drawn.select(*columns, number.alias("copy"), order.alias("_order"))
-            .repartition("_order").sortWithinPartitions("_order").drop("_order"))
+    number = (F.col("draw") - 1) * DRAW_MOST + F.col("copy")
+    return (drawn.select("row", number.alias("copy"), order.alias("order"))
+            .repartition("order").sortWithinPartitions("order").select("row.*", "copy"))

@@ -81,13 +81,18 @@ def _bands(words: np.ndarray) -> np.ndarray:
     return sequences((turned ^ turned >> np.uint64(31)).min(1), ROWS)[::ROWS].view(np.int64)
 
 
+def _row_key(doc_id: str, text: str) -> Column:
+    """Tells rows apart whose ids are equal or missing; equal rows need not be."""
+    return F.xxhash64(doc_id, text)
+
+
 def find_units(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``(doc_id, start, n, unit, bands)``: lines, with their bands, and without any spans and lines below ``SHINGLE`` words; ``unit`` hashes the words."""
+    """``(key, doc_id, start, n, unit, bands)``: lines, with their bands, and without any spans and lines below ``SHINGLE`` words; ``unit`` hashes the words."""
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in pieces(batch, text, 2 << 20):
+            for part, texts in pieces(batch, "text", 2 << 20):
                 doc, start, size, unit, bands = [], [], [], [], []
                 for i, one in enumerate(texts):
                     words, ends = _hashed(one)
@@ -105,12 +110,14 @@ def find_units(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                         size.append(int(high - low))
                         unit.append(_whole(words[low:high]))
                         bands.append(_bands(words[low:high]) if high - low >= SHINGLE else None)
+                rows = pa.array(doc, pa.int64())
                 yield pa.RecordBatch.from_arrays([
-                    part[doc_id].take(pa.array(doc, pa.int64())), pa.array(start, pa.int32()), pa.array(size, pa.int32()),
+                    part["key"].take(rows), part["doc_id"].take(rows), pa.array(start, pa.int32()), pa.array(size, pa.int32()),
                     pa.array(np.concatenate([np.empty(0, np.uint64), *unit]).view(np.int64)),
-                    pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "start", "n", "unit", "bands"])
+                    pa.array(bands, pa.list_(pa.int64()))], names=["key", "doc_id", "start", "n", "unit", "bands"])
 
-    return docs.select(doc_id, text).mapInArrow(run, f"doc_id {kind}, start int, n int, unit long, bands array<long>")
+    rows = docs.select(_row_key(doc_id, text).alias("key"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return rows.mapInArrow(run, f"key long, doc_id {kind}, start int, n int, unit long, bands array<long>")
 
 
 def similar_lines(docs: DataFrame, units: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -122,13 +129,13 @@ def similar_lines(docs: DataFrame, units: DataFrame, doc_id: str, text: str) ->
     compared wherever they may be similar enough.
     """
     lines = units.where("bands is not null").groupBy("unit").agg(
-        F.min(F.struct("doc_id", "start", "n", "bands")).alias("at"))
+        F.min(F.struct("key", "start", "n", "bands")).alias("at"))
     entries = lines.select("unit", F.posexplode("at.bands")).select("unit", F.xxhash64("pos", "col").alias("band"))
     shared = entries.groupBy("band").count().where("count > 1").select("band")
     entries = stored(entries.join(shared, "band"), "paragraphs")
-    wanted = lines.join(entries.select("unit").distinct(), "unit").select("unit", "at.doc_id", "at.start", "at.n")
-    spots = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("unit", "start", "n")).alias("spots"))
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(spots, "doc_id")
+    wanted = lines.join(entries.select("unit").distinct(), "unit").select("unit", "at.key", "at.start", "at.n")
+    spots = wanted.groupBy("key").agg(F.collect_list(F.struct("unit", "start", "n")).alias("spots"))
+    texts = docs.select(_row_key(doc_id, text).alias("key"), F.col(text).alias("text")).join(spots, "key")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,7 +215,7 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ``passages`` are the lines and runs of words it shares with others, from
     ``start`` to before ``end``, in order of their start; ``removed`` is false for
     the first occurrence in the corpus, which stays.  ``class_id`` is the smallest id
-    of a document that shares one of them, or else the document's own.  Lines of
+    of all documents that are tied to it by shared passages, over others if need be.  Lines of
     fewer than ``SHINGLE`` words are shared only if they are equal.  Parts of lines
     shorter than ``SPAN`` words are left alone, as is what repeats only inside one
     document.  Rows with equal ids, or without an id, count as one document.
@@ -220,12 +227,15 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     named = units.drop("bands").join(classes, units.unit == classes.node, "left").select(
         "doc_id", "start", "n", F.coalesce("component", "unit").alias("class"))
     place = F.struct("doc_id", "start")
-    several = named.groupBy("class").agg(F.min(place).alias("first"), F.max("doc_id").alias("last")).where(
-        "first.doc_id < last").select("class", "first")
-    spots = named.join(several, "class").select(
-        "doc_id", F.col("first.doc_id").alias("class_id"), F.struct(
-            "start", (F.col("start") + F.col("n")).alias("end"), (place != F.col("first")).alias("removed")).alias("spot"))
-    every = spots.unionByName(docs.select(F.col(doc_id).alias("doc_id")).distinct(), allowMissingColumns=True)
-    return every.groupBy("doc_id").agg(
-        F.coalesce(F.min("class_id"), "doc_id").alias("class_id"), F.count(F.when(F.col("spot.removed"), 1)).alias("n_removed"),
-        F.array_sort(F.collect_set("spot")).alias("passages"))
+    several = named.groupBy("class").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.min("doc_id").alias("hub")).where(
+        "NOT first.doc_id <=> last.doc_id").select("class", "first", "hub")
+    spots = stored(named.join(several, "class").select(
+        "doc_id", "hub", F.struct("start", (F.col("start") + F.col("n")).alias("end"),
+                                  (~place.eqNullSafe(F.col("first"))).alias("removed")).alias("spot")), "paragraphs")
+    tied = connected_components(spots.select("doc_id", "hub").distinct(), "doc_id", "hub")
+    every = spots.drop("hub").unionByName(docs.select(F.col(doc_id).alias("doc_id")).distinct(), allowMissingColumns=True)
+    passages = every.groupBy("doc_id").agg(F.count(F.when(F.col("spot.removed"), 1)).alias("n_removed"),
+                                           F.array_sort(F.collect_set("spot")).alias("passages"))
+    return passages.join(tied, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("class_id"), "n_removed", "passages")

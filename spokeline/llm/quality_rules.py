@@ -48,15 +48,16 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text
                buckets: int = BUCKETS) -> list[float]:
     """Per bucket, log of its share among trusted documents over its share in all of ``docs``.
 
-    All documents are counted.  ``trusted`` has the ids of trusted ones in
+    All documents are counted, in at most 32,767 ``buckets``.  ``trusted`` has the ids of trusted ones in
     ``doc_id``.  Both shares get ``PRIOR`` further n-grams of the raw corpus, so
     a rare bucket says little.
     """
     target = (trusted.select(F.col(doc_id).alias("_id")).where("_id is not null").distinct()
               .withColumn("_trusted", F.lit(1)))
-    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(target, "_id", "left")
-    words = texts.select("_trusted", words_of("_text").alias("_words"))
-    grams = words.select("_trusted", F.explode_outer(_ngrams("_words", buckets)).alias("bucket"))
+    words = docs.select(F.col(doc_id).alias("_id"), words_of(text).alias("_words"))
+    # Two bytes for each n-gram travel to the ids of trusted documents, and never a text.
+    numbered = words.select("_id", _ngrams("_words", buckets).cast("array<smallint>").alias("_buckets"))
+    grams = numbered.join(target.hint("merge"), "_id", "left").select("_trusted", F.explode_outer("_buckets").alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("target"))
     counts = [r for r in counts.collect() if r.bucket is not None]  # null: texts without words
     ratios = [0.0] * buckets
@@ -67,16 +68,16 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text
 
 
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``words`` and the counts that the base rules need."""
+    """``docs`` with ``_words`` and the counts that the base rules need."""
     value = F.coalesce(F.col(text).cast("string"), F.lit(""))
     lines = F.filter(F.split(value, "\n"), lambda x: x.rlike(r"[^ \t\n\x0B\f\r]"))
-    out = (docs.withColumn("words", words_of(text))
-           .withColumn("n_words", F.size("words").cast("long"))
-           .withColumn("word_chars", F.char_length(F.array_join("words", "")).cast("long"))
+    out = (docs.withColumn("_words", words_of(text))
+           .withColumn("n_words", F.size("_words").cast("long"))
+           .withColumn("word_chars", F.char_length(F.array_join("_words", "")).cast("long"))
            .withColumn("n_symbols", F.regexp_count(value, F.lit(SYMBOLS)).cast("long"))
            .withColumn("_lines", lines)
            .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")))
-    out = out.withColumn("_windows", F.col("words"))
+    out = out.withColumn("_windows", F.col("_words"))
     for step in (1, 2, 4):  # hashes of 2, 4 and then WINDOW words
         out = out.withColumn("_windows", _with_next("_windows", step, lambda a, b: F.xxhash64(a, b)))
     whole = F.slice("_windows", 1, F.greatest(F.size("_windows") - (WINDOW - 1), F.lit(0)))
@@ -114,11 +115,11 @@ def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
     """
     ratios = log_ratios(docs, trusted, doc_id, text)
     table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
-    total = F.aggregate(_ngrams("words", len(ratios)), F.lit(0.0), lambda s, b: s + F.get(table, b))
+    total = F.aggregate(_ngrams("_words", len(ratios)), F.lit(0.0), lambda s, b: s + F.get(table, b))
     scored = with_statistics(docs, text).withColumn(
-        "log_ratio", F.when(F.size("words") > 0, total / F.size("words")).otherwise(F.lit(0.0)))
+        "log_ratio", F.when(F.size("_words") > 0, total / F.size("_words")).otherwise(F.lit(0.0)))
     made = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_ratio")
-    kept = [c for c in docs.columns if c.lower() not in (*made, "words", "base_failed", "kept")]
+    kept = [c for c in docs.columns if c.lower() not in (*made, "base_failed", "kept")]
     # A filter on the verdict would otherwise move below and compute everything anew for each use.
     once = scored.select(*kept, F.explode_outer(F.array(F.struct(*made))).alias("_made"))
     return (once.select(*kept, "_made.*")

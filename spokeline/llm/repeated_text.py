@@ -150,7 +150,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def make(part: pa.RecordBatch, texts: list[bytes]) -> list[list]:
         lengths = np.array([len(t) for t in texts], np.int64)
         begins = np.cumsum(lengths) - lengths
-        spots = part["spots"]
+        spots = part["_spots"]
         first = np.repeat(begins, pc.fill_null(spots.value_lengths(), 0).to_numpy()) + spots.flatten().field("start").to_numpy()
         end = first + spots.flatten().field("n").to_numpy() - 1 + length
         size = int(lengths.sum()) + 1
@@ -166,5 +166,5 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     fields = [T.StructField("n_bytes", T.LongType()), T.StructField("removed", T.ArrayType(span)),
               T.StructField("kept", T.BinaryType())]
-    marked = docs.withColumn("_key", key).join(spots.withColumnRenamed("key", "_key"), "_key", "left")
-    return with_text_columns(marked, text, fields, make, keep or docs.columns, ["spots"])
+    marked = docs.withColumn("_key", key).join(spots.toDF("_key", "_spots"), "_key", "left")
+    return with_text_columns(marked, text, fields, make, keep or docs.columns, ["_spots"])

@@ -23,7 +23,7 @@ from spokeline.llm.batches import pieces
 from spokeline.llm.rans import Coder, frequencies
 
 # Ids coded with one table; a longer document is still kept in one stretch.
-STRETCH = 6 << 20
+STRETCH = 2 << 20
 BLOCK = 1 << 20
 # Words whose ids a Python process keeps; beyond, it starts anew.
 CACHED_WORDS = 1_000_000

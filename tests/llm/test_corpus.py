@@ -271,3 +271,46 @@ def test_empty_tables(docs):
     assert paragraphs.shared_passages(none).count() == 0
     assert quality_rules.judge(none, none.select("doc_id")).count() == 0
     assert katz.score_texts(none.withColumn("learn", F.lit(True)), "learn").count() == 0
+
+
+def test_transition_gradient_is_the_derivative_of_the_likelihood():
+    rng = np.random.default_rng(4)
+    scores, turns, lengths = rng.normal(size=(7, 3)), rng.normal(size=(3, 3)), np.array([4, 0, 3])
+    labels = rng.integers(0, 3, 7)
+
+    def likelihood(turns):
+        total = 0.0
+        for low, high in ((0, 4), (4, 7)):
+            weights = {path: sum(scores[low + t, y] for t, y in enumerate(path)) + sum(turns[a, b] for a, b in zip(path, path[1:]))
+                       for path in np.ndindex(*[3] * (high - low))}
+            total += weights[tuple(labels[low:high])] - np.log(np.exp(list(weights.values())).sum())
+        return total
+
+    got = language_crf.transition_gradient(scores, labels, lengths, turns)
+    for i, j in np.ndindex(3, 3):
+        step = np.zeros((3, 3))
+        step[i, j] = 1e-5
+        assert abs((likelihood(turns + step) - likelihood(turns - step)) / 2e-5 - got[i, j]) < 1e-6
+
+
+def test_training_words_come_from_all_parts():
+    words = language_crf.sampled_words(" ".join(map(str, range(10_000))))
+    assert len(words) == language_crf.WORDS_EACH and words[0] == "0" and words[-1] == "9999"
+
+
+def test_columns_may_have_any_name(spark):
+    rows = [(i, prose(60), "a", 1, 2, 3, 4, 5) for i in range(30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, rate int, spots int, words int, row int, `a.b` int")
+    assert repeated_text.remove_repeats(table).where("spots = 2 and `a.b` = 5").count() == 30
+    mixed = mixing.mix(table, epochs=3)
+    assert mixed.columns == [*table.columns, "copy"] and mixed.count() == mixed.where("rate = 1 and `a.b` = 5").count() > 40
+    assert quality_rules.judge(table.drop("a.b"), table).where("words = 3").count() == 30
+
+
+def test_classes_of_documents_are_connected(spark):
+    # Each document shares one line with the next; a row without an id has all lines.
+    lines = [prose(30) for _ in range(5)]
+    rows = [(i + 1, f"{lines[i]}\n{lines[i + 1]}") for i in range(4)] + [(None, "\n".join(lines)), (9, prose(40)), (9, prose(40))]
+    found = by_id(paragraphs.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: found[i].class_id for i in found} == {1: 1, 2: 1, 3: 1, 4: 1, None: None, 9: 9}
+    assert found[1].passages and found[None].passages and not found[9].passages
