@@ -15,22 +15,24 @@ from spokeline.sources.outputs import stored
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = quality_rules.judge(docs, queries.trusted_documents(spark, folder))
-    return judged.where("kept").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    return quality_rules.judge(rows, queries.trusted_documents(spark, folder)).where("kept").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near copies, the row with the smallest id; one without an id only if none has one."""
     # Ids may repeat or be missing, so each row also gets a number of its own.
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
-    groups = simhash.near_duplicates(docs.withColumn("row", row), "row", shingle=3, max_bits=3, keep=docs.columns)
-    return groups.where("row.number = component_id.number").select(*docs.columns)
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    rows = docs.select(F.struct("*").alias("row"), name.alias("name"), "text")
+    groups = simhash.near_duplicates(rows, "name", shingle=3, max_bits=3, keep=["row"])
+    return groups.where("name.number = component_id.number").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which benchmark passages make up less than a twentieth."""
     benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    return queries.contamination(docs, benchmark, keep=docs.columns).where("not contaminated").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    return queries.contamination(rows, benchmark, keep=["row"]).where("not contaminated").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

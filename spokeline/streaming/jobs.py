@@ -27,6 +27,8 @@ ORDER_SCHEMA = SCHEMAS["store_orders"]
 LINE_SCHEMA = SCHEMAS["order_items"]
 ALERT_SCHEMA = ("order_id {0}, store_id {1}, order_date date, required_date date, shipped_date date, days_late int, "
                 "alert_time timestamp_ntz").format(*(ORDER_SCHEMA[c].dataType.simpleString() for c in ("order_id", "store_id")))
+HOURLY_SCHEMA = (f"store_id {ORDER_SCHEMA['store_id'].dataType.simpleString()}, window_start timestamp, "
+                 f"order_id {ORDER_SCHEMA['order_id'].dataType.simpleString()}, versions bigint, completed bigint")
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -108,7 +110,7 @@ def stream_hourly_store_activity(spark: SparkSession, landing: str, state_dir: s
 
     run_available(landing_stream(spark, landing, "store_orders", files_per_batch),
                   f"{root}/_checkpoints/hourly", count)
-    parts = spark.read.parquet(partials)
+    parts = stored_batches(spark, partials, HOURLY_SCHEMA)
     return (parts.groupBy("store_id", F.col("window_start").cast("timestamp_ntz").alias("window_start"))
             .agg(F.sum("versions").cast("bigint").alias("versions"),
                  F.count_distinct("order_id").alias("distinct_orders"),
@@ -155,7 +157,7 @@ def _ingest_orders_and_lines(spark: SparkSession, orders_landing: str, lines_lan
     current = stream_orders_current(spark, orders_landing, root, files_per_batch)
     run_available(landing_stream(spark, lines_landing, "order_items", files_per_batch),
                   f"{root}/_checkpoints/lines", batch_writer(f"{root}/lines"))
-    lines = spark.read.parquet(f"{root}/lines").select(*LINE_COLUMNS)
+    lines = stored_batches(spark, f"{root}/lines", LINE_SCHEMA).select(*LINE_COLUMNS)
     return current, lines
 
 
@@ -218,7 +220,7 @@ def stream_order_lines_quarantine(spark: SparkSession, lines_landing: str, produ
 
     run_available(landing_stream(spark, lines_landing, "order_items", files_per_batch),
                   f"{root}/_checkpoints/quarantine", route)
-    clean = spark.read.parquet(f"{root}/clean").select(*LINE_COLUMNS, F.lit(None).cast("string").alias("reason"))
-    bad = spark.read.parquet(f"{root}/quarantine").select(*LINE_COLUMNS, "reason")
-    return clean.unionByName(bad)
+    clean = stored_batches(spark, f"{root}/clean", LINE_SCHEMA)
+    bad = stored_batches(spark, f"{root}/quarantine", StructType(LINE_SCHEMA.fields).add("reason", "string"))
+    return clean.unionByName(bad, allowMissingColumns=True)
 

@@ -159,11 +159,9 @@ def test_recommendations_hit_held_out_orders(spark, sf001):
 
 def test_als_ids_round_trip_both_ways(spark):
     big = 2 ** 40
-    keys = spark.createDataFrame([(big + 7,), (3,), (big,), (-big,)], "customer_id bigint")
-    for lo, hi in [(-big, big + 7), (3, 3)]:
-        ids = models.AlsIds(keys, "customer_id", "user", lo, hi)
+    for values in ([big + 7, 3, big, -big], [3]):
+        keys = spark.createDataFrame([(v,) for v in values], "customer_id bigint")
+        ids = models.AlsIds(keys, "customer_id", "user")
         inside = ids.to_als(keys)
-        if ids.dense is not None:
-            assert sorted(r.user for r in inside.collect()) == [0, 1, 2, 3]
-        back = ids.from_als(inside.select("user")).collect()
-        assert sorted(r.customer_id for r in back) == sorted(r.customer_id for r in keys.collect())
+        assert sorted(r.user for r in inside.collect()) == list(range(len(values)))
+        assert sorted(r.customer_id for r in ids.from_als(inside.select("user")).collect()) == sorted(values)

@@ -56,3 +56,17 @@ def test_current_orders_after_a_stop(spark, tmp_path, monkeypatch):
     land(spark, landing, version(1, 4, 7, status=2), version(2, 0, 10, status=4))
     current = jobs.stream_orders_current(spark, landing, str(state))
     assert sorted((r.order_id, r.order_status, r.updated_at.day) for r in current.collect()) == [(1, 4, 9), (2, 4, 10)]
+
+
+def test_nothing_has_landed_yet(spark, tmp_path):
+    orders, lines = str(tmp_path / "orders"), str(tmp_path / "lines")
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "lines").mkdir()
+    products = spark.createDataFrame([(1,)], "product_id long")
+    results = [jobs.stream_hourly_store_activity(spark, orders, str(tmp_path / "a")),
+               jobs.stream_daily_product_units(spark, orders, lines, str(tmp_path / "b")),
+               jobs.stream_customer_spend(spark, orders, lines, str(tmp_path / "c")),
+               jobs.stream_order_lines_quarantine(spark, lines, products, str(tmp_path / "d"))]
+    assert [r.count() for r in results] == [0, 0, 0, 0]
+    land(spark, orders, version(1, 4, 9))
+    assert jobs.stream_hourly_store_activity(spark, orders, str(tmp_path / "a")).first().versions == 1
