@@ -1,9 +1,8 @@
 """Brand, category and product analyses over all order lines.
 
-Lines meet the catalog through broadcast joins of the (size-checked) product,
-brand and category dimensions, so the line table is never shuffled by product:
-the product on a tenth of all lines costs nothing extra.  Grouping by brand or
-category then runs with map-side partial aggregation.
+Joins of lines with the catalog carry no hints: Spark broadcasts the catalog
+when its size allows, and the lines then stay where they are.  Grouping by
+brand or category starts with partial sums in each task.
 """
 
 from __future__ import annotations
