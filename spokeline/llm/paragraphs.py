@@ -4,7 +4,8 @@ Lines are compared by MinHash: those that agree in a band of minima are
 checked for their exact share of common word sequences, and similar ones form
 a class.  Passages inside longer text are found through spans of words that
 begin at marks set by nearby words alone, so a long enough shared passage
-gives both documents an equal span.
+gives both documents an equal span.  Such spans are then extended, word by
+word, to both ends of the passage.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 10, 3
 # A pass that ties less than one in so many of the lines left apart is the last.
 FEW = 20
-# A passage of MARK_GAP + SPAN words that two documents share gives both an equal span.
-MARK_GAP, SPAN = 25, 25
+# A passage of MARK_GAP + SPAN - 1 words that two documents share gives both an equal span, fewer than MARK_GAP words from each end.
+MARK_GAP, SPAN = 16, 25
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _TURNS = (np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)).reshape(-1, 1) | np.uint64(1)
 
@@ -67,6 +68,17 @@ def span_starts(words: np.ndarray) -> np.ndarray:
     return marks[marks + SPAN <= len(words)]
 
 
+def runs_beside(words: np.ndarray, starts: np.ndarray, after: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """For each length below ``MARK_GAP``: which spans have so many words after (or before) them, the length, and hashes of span and words."""
+    run = sequences(words, SPAN)[starts] ^ after.astype(np.uint64)
+    for n in range(1, MARK_GAP):
+        at = np.where(after, starts + SPAN + n - 1, starts - n)
+        inside = np.flatnonzero((at >= 0) & (at < len(words)))
+        run, starts, after, at = run[inside], starts[inside], after[inside], at[inside]
+        run = (run ^ run >> np.uint64(29)) * _MIX + words[at]
+        yield inside, n, run
+
+
 def _hashed(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of a text's lower-cased words, and the place where each line ends."""
     lines = [line.split() for line in text.lower().split(b"\n")]
@@ -209,6 +221,57 @@ def pairs_apart(apart: DataFrame, sets: DataFrame) -> DataFrame:
         F.col("a.unit").alias("a"), F.col("b.unit").alias("unit")).distinct()
 
 
+def passage_ends(docs: DataFrame, spans: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``(doc_id, spot)`` for the words before and after shared ``spans`` that documents share as well.
+
+    Only spans at the end of a run of shared spans, in any document, are
+    extended; the words between the others are in spans themselves.  As
+    elsewhere, the first occurrence stays.
+    """
+    rows = spans.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "unit"))).alias("spans"))
+
+    def outer(step: int) -> Column:
+        gap = f"abs(get(spans, i + {step}).start - s.start) > {SPAN}"
+        return F.expr(f"transform(filter(spans, (s, i) -> coalesce({gap}, true)), s -> struct(s.unit, {step > 0} as after))")
+
+    ends = rows.select(F.explode(F.concat(outer(-1), outer(1))).alias("end")).select("end.*").distinct()
+    wanted = spans.select("key", "start", "unit").join(ends, "unit").groupBy("key").agg(
+        F.collect_set(F.struct("start", "after")).alias("spots"))
+    texts = docs.select(_row_key(doc_id, text).alias("key"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(wanted, "key")
+    kind = docs.schema[doc_id].dataType.simpleString()
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, bodies in pieces(batch, "text", 2 << 20):
+                found = [[np.empty(0, np.int64)] * 4 + [np.empty(0, np.uint64)]]
+                for i, (spots, body) in enumerate(zip(part["spots"].to_pylist(), bodies, strict=True)):
+                    start, after = (np.array([s[c] for s in spots]) for c in ("start", "after"))
+                    for inside, n, run in runs_beside(_hashed(body)[0], start, after):
+                        start, after = start[inside], after[inside]
+                        found.append([np.full(len(run), i), start, after, np.full(len(run), n), run])
+                row, start, after, n, run = (np.concatenate(x) for x in zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays([
+                    part["doc_id"].take(pa.array(row)), pa.array(start, pa.int32()), pa.array(after.astype(bool)),
+                    pa.array(n, pa.int32()), pa.array(run.view(np.int64))], names=["doc_id", "start", "after", "n", "run"])
+
+    runs = stored(texts.mapInArrow(extend, f"doc_id {kind}, start int, after boolean, n int, run long"), "paragraphs")
+    place = F.struct("doc_id", "start")
+    several = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
+        "NOT first.doc_id <=> last.doc_id").select("run", "first")
+    again = F.when(~place.eqNullSafe(F.col("first")), F.col("n"))
+    found = runs.join(several, "run").groupBy("doc_id", "start", "after").agg(
+        F.max("n").alias("all"), F.coalesce(F.max(again), F.lit(0)).alias("again"))
+
+    def spot(low: str, high: str, removed: bool) -> Column:
+        edge = F.col("start") + SPAN
+        return F.struct(F.when(F.col("after"), edge + F.col(low)).otherwise(F.col("start") - F.col(high)).alias("start"),
+                        F.when(F.col("after"), edge + F.col(high)).otherwise(F.col("start") - F.col(low)).alias("end"),
+                        F.lit(removed).alias("removed"))
+
+    both = F.array(spot("none", "again", True), spot("again", "all", False))
+    return found.withColumn("none", F.lit(0)).select("doc_id", F.explode(both).alias("spot")).where("spot.start < spot.end")
+
+
 def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``class_id``, ``n_removed`` and ``passages``.
 
@@ -216,25 +279,27 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ``start`` to before ``end``, in order of their start; ``removed`` is false for
     the first occurrence in the corpus, which stays.  ``class_id`` is the smallest id
     of all documents that are tied to it by shared passages, over others if need be.  Lines of
-    fewer than ``SHINGLE`` words are shared only if they are equal.  Parts of lines
-    shorter than ``SPAN`` words are left alone, as is what repeats only inside one
-    document.  Rows with equal ids, or without an id, count as one document.
+    fewer than ``SHINGLE`` words are shared only if they are equal.  Inside longer lines, passages
+    of ``MARK_GAP + SPAN - 1`` words or more are found whole, and none below ``SPAN`` words.  What
+    repeats only inside one document is left alone.  Rows with equal ids, or without an id, count as one document.
     """
     units = stored(find_units(docs, doc_id, text), "paragraphs")
     links = similar_lines(docs, units, doc_id, text)
     classes = stored(connected_components(links, "a", "b"), "paragraphs")
     # Only lines with a similar one need a class; all others are their own.
-    named = units.drop("bands").join(classes, units.unit == classes.node, "left").select(
-        "doc_id", "start", "n", F.coalesce("component", "unit").alias("class"))
+    named = units.withColumn("span", F.expr(f"bands IS NULL AND n = {SPAN}")).drop("bands").join(
+        classes, F.col("unit") == F.col("node"), "left").select(
+        "key", "doc_id", "start", "n", "span", F.coalesce("component", "unit").alias("class"))
     place = F.struct("doc_id", "start")
     several = named.groupBy("class").agg(
         F.min(place).alias("first"), F.max(place).alias("last"), F.min("doc_id").alias("hub")).where(
         "NOT first.doc_id <=> last.doc_id").select("class", "first", "hub")
     spots = stored(named.join(several, "class").select(
-        "doc_id", "hub", F.struct("start", (F.col("start") + F.col("n")).alias("end"),
+        "key", "doc_id", "hub", "start", "span", "class", F.struct("start", (F.col("start") + F.col("n")).alias("end"),
                                   (~place.eqNullSafe(F.col("first"))).alias("removed")).alias("spot")), "paragraphs")
     tied = connected_components(spots.select("doc_id", "hub").distinct(), "doc_id", "hub")
-    every = spots.drop("hub").unionByName(docs.select(F.col(doc_id).alias("doc_id")).distinct(), allowMissingColumns=True)
+    ends = passage_ends(docs, spots.where("span").select("key", "start", F.col("class").alias("unit")), doc_id, text)
+    every = spots.select("doc_id", "spot").unionByName(ends).unionByName(docs.select(F.col(doc_id).alias("doc_id")).distinct(), allowMissingColumns=True)
     passages = every.groupBy("doc_id").agg(F.count(F.when(F.col("spot.removed"), 1)).alias("n_removed"),
                                            F.array_sort(F.collect_set("spot")).alias("passages"))
     return passages.join(tied, F.col("doc_id") == F.col("node"), "left").select(

@@ -183,6 +183,33 @@ def test_short_lines_are_shared_too(spark):
     assert [found[i].n_removed for i in range(5)] == [0, 1, 0, 1, 0]
 
 
+def test_every_word_of_a_shared_passage_is_found(spark):
+    texts, places = [], []
+    for n in range(40, 101, 3):
+        passage = prose(n)
+        for _ in range(3 if n % 2 else 2):
+            before = RNG.randint(0, 60)
+            places.append((n, before))
+            texts.append(f"{prose(before)} {passage} {prose(RNG.randint(30, 60))}")
+    found = by_id(paragraphs.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)))
+    seen = set()
+    for i, (n, before) in enumerate(places):
+        inside = set(range(before, before + n))
+        shared, removed = ({w for p in found[i].passages if p.removed or not only for w in range(p.start, p.end)}
+                           for only in (False, True))
+        assert inside <= shared and len(shared - inside) < 6  # words beside it may be equal by chance
+        assert inside <= removed if n in seen else not inside & removed
+        seen.add(n)
+
+
+def test_words_beside_a_passage_stay_once(spark):
+    passage, tail = prose(60), prose(10)
+    texts = [f"{passage} {prose(50)}", f"{passage} {tail} {prose(50)}", f"{passage} {tail} {prose(50)}"]
+    found = by_id(paragraphs.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    removed = [{w for p in found[i].passages if p.removed for w in range(p.start, p.end)} for i in range(3)]
+    assert not removed[0] and set(range(60)) <= removed[1] and 65 not in removed[1] and set(range(70)) <= removed[2]
+
+
 def test_no_similar_line_stays_apart(spark):
     base, lines = prose(80).split(), []
     for i in range(90):  # variants of one line, many of them just too different from each other
