@@ -20,10 +20,8 @@ from spokeline.operators.components import connected_components
 from spokeline.sources.outputs import stored
 
 BITS = 64
-# Fingerprints indexed together; fuller groups are split by further bits.
-GROUP_ROWS = 20_000
-# Groups up to this size are compared row by row with their neighbours in the group.
-SMALL_GROUP = 8
+# Fingerprints in one index at most; fuller groups are split by further bits.
+GROUP_ROWS = 4096
 FAN_OUT = 16
 
 
@@ -78,26 +76,28 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                                     "fingerprint", "component_id")
 
 
-def linked_fingerprints(spark: SparkSession, prints: DataFrame, max_bits: int) -> DataFrame:
+def linked_fingerprints(spark: SparkSession, prints: DataFrame, max_bits: int, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Links ``(a, b)`` that tie together all distinct fingerprints at most ``max_bits`` bits apart.
 
-    Cut into ``max_bits + 1`` runs of bits, two such fingerprints agree in at
-    least one run.  Each fingerprint therefore joins one group per run and
-    value, and again per run of the bits left over.  Groups above
-    ``GROUP_ROWS`` are split by further runs; every split fixes more bits, so
+    Up to ``group_rows`` fingerprints are searched through one Gray-order
+    index.  More are spread over many: cut into ``max_bits + 1`` runs of bits,
+    two such fingerprints agree in at least one run.  Each fingerprint
+    therefore joins one group per run, by as many of the run's bits as make
+    the groups small enough on average.  Groups that are still too full are
+    split by whole runs of the bits left over; every split fixes more bits, so
     a group of distinct fingerprints always becomes small enough.  Within a
     group, links that already follow from others are left out.
     """
-    first = prints.select(F.lit(0).cast("long").alias("key"), F.col("fingerprint").alias("rest"), "fingerprint")
-    rows, width = _split(*_split(first, BITS, max_bits), max_bits)
-    done = []
-    while width > max_bits:
-        heavy = rows.groupBy("key").count().where(F.col("count") > GROUP_ROWS).select("key")
-        heavy = stored(heavy, "simhash")
-        if heavy.isEmpty():
-            break
-        done.append(rows.join(heavy, "key", "left_anti").select("key", "fingerprint"))
-        rows, width = _split(rows.join(heavy, "key", "left_semi"), width, max_bits)
+    rows = prints.select(F.lit(0).cast("long").alias("key"), F.col("fingerprint").alias("rest"), "fingerprint")
+    width, done, count = BITS, [], prints.count()
+    if count > group_rows:
+        rows, width = _split(rows, width, max_bits, (2 * count // group_rows).bit_length())
+        while width > max_bits:
+            heavy = stored(rows.groupBy("key").count().where(F.col("count") > group_rows).select("key"), "simhash")
+            if heavy.isEmpty():
+                break
+            done.append(rows.join(heavy, "key", "left_anti").select("key", "fingerprint"))
+            rows, width = _split(rows.join(heavy, "key", "left_semi"), width, max_bits, width)
     done.append(rows.select("key", "fingerprint"))
     schema = "a long, b long"
     out = spark.createDataFrame([], schema)
@@ -106,21 +106,21 @@ def linked_fingerprints(spark: SparkSession, prints: DataFrame, max_bits: int) -
     return out.distinct()
 
 
-def _split(rows: DataFrame, width: int, max_bits: int) -> tuple[DataFrame, int]:
-    """Each row once per run of its ``width`` remaining bits, keyed by the run's value; the new width."""
-    runs = min(max_bits + 1, width)
-    cuts = [width * i // runs for i in range(runs + 1)]
-    size = max(b - a for a, b in zip(cuts, cuts[1:], strict=False))
+def _split(rows: DataFrame, width: int, max_bits: int, bits: int) -> tuple[DataFrame, int]:
+    """Each row once per run of its ``width`` remaining bits, keyed by the value of up to ``bits`` bits of the run; the new width."""
+    runs = max_bits + 1
+    size = min(bits, width // runs)
     options = []
-    for i, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False)):
-        value = F.shiftrightunsigned("rest", low).bitwiseAND((1 << (high - low)) - 1)
+    for i in range(runs):
+        low = width * i // runs
+        high = low + size
+        value = F.shiftrightunsigned("rest", low).bitwiseAND((1 << size) - 1)
         below = F.col("rest").bitwiseAND((1 << low) - 1)
         above = F.shiftleft(F.shiftrightunsigned("rest", high), low) if high < BITS else F.lit(0).cast("long")
         options.append(F.struct(F.xxhash64("key", F.lit(i), value).alias("key"),
                                 above.bitwiseOR(below).alias("rest")))
     split = rows.select("fingerprint", F.explode(F.array(*options)).alias("x"))
-    return split.select("x.key", "x.rest", "fingerprint"), width - min(size, width) + (
-        size - min(b - a for a, b in zip(cuts, cuts[1:], strict=False)))
+    return split.select("x.key", "x.rest", "fingerprint"), width - size
 
 
 def _group_links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
@@ -143,17 +143,11 @@ def _group_links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[p
 
 
 def links_in_groups(key: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links within each run of equal ``key``; small groups row by row, large ones through the index."""
+    """Links within each run of equal ``key``, found through an index of its fingerprints."""
     starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
     sizes = np.diff(np.r_[starts, len(key)])
-    size_of = np.repeat(sizes, sizes)
     found = [(prints[:0], prints[:0])]
-    for step in range(1, SMALL_GROUP):
-        near = np.flatnonzero((key[step:] == key[:-step]) & (size_of[step:] <= SMALL_GROUP)) if len(key) > step else []
-        if len(near):
-            near = near[np.bitwise_count(prints[near] ^ prints[near + step]) <= max_bits]
-            found.append((prints[near], prints[near + step]))
-    for start, size in zip(starts[sizes > SMALL_GROUP], sizes[sizes > SMALL_GROUP], strict=True):
+    for start, size in zip(starts[sizes > 1], sizes[sizes > 1], strict=True):
         found.append(GrayIndex(prints[start:start + size]).spanning_links(max_bits))
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
@@ -217,9 +211,12 @@ class GrayIndex:
 
     def spanning_links(self, max_bits: int, block: int = 64) -> tuple[np.ndarray, np.ndarray]:
         """One link for each fingerprint that is reached from another, enough to tie every component together."""
-        waiting = np.ones(len(self.prints), bool)
+        waiting = np.zeros(len(self.prints), bool)
+        for start in range(0, len(self.prints), block):
+            query, node = self.search(self.prints[start:start + block], max_bits)
+            waiting[node[node != query + start]] = True
         a, b = [self.prints[:0]], [self.prints[:0]]
-        for seed in range(len(self.prints)):
+        for seed in np.flatnonzero(waiting):
             if not waiting[seed]:
                 continue
             waiting[seed] = False

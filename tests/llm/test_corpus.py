@@ -159,6 +159,38 @@ def test_simhash_components_match_brute_force(docs):
     assert [found[i].component_id for i in range(len(TEXTS))] == group
 
 
+def test_fingerprints_are_linked_through_the_index(spark):
+    rng = np.random.default_rng(8)
+    prints = rng.integers(0, 1 << 64, 300, dtype=np.uint64)
+    for _ in range(3):  # chains of near fingerprints, and one value with many neighbours
+        flips = np.uint64(1) << rng.integers(0, 64, (2, 150), dtype=np.uint64)
+        prints = np.r_[prints, prints[-150:] ^ flips[0] ^ flips[1], prints[0] ^ flips[0]]
+    prints = np.unique(prints)
+    near = np.bitwise_count(prints[:, None] ^ prints) <= 3
+    group = np.arange(len(prints))
+    for _ in prints:
+        group, before = np.where(near, group, len(prints)).min(1), group
+        if (group == before).all():
+            break
+    index = simhash.GrayIndex(prints)
+    query, node = index.search(prints, 3)
+    assert sorted(zip(prints[query], index.prints[node], strict=True)) == sorted(
+        (prints[i], prints[j]) for i, j in np.argwhere(near))
+    table = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "fingerprint long")
+    for rows in (4096, 100, 10):  # one index, several, and groups that are split again
+        links = np.array([tuple(r) for r in simhash.linked_fingerprints(spark, table, 3, rows).collect()]).view(np.uint64)
+        a, b = np.searchsorted(prints, links.T)
+        assert near[a, b].all()
+        root = np.arange(len(prints))
+        while True:
+            before = root.copy()
+            np.minimum.at(root, a, before[b])
+            np.minimum.at(root, b, before[a])
+            if (root == before).all():
+                break
+        assert (root == group).all()
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     a, b, c = (prose(100) for _ in range(3))
     rows = [(1, a), (1, a), (None, b), (None, b), (3, c), (3, a), (None, a)]
