@@ -8,10 +8,15 @@ overwrite each other and nothing lands on a machine-local disk.
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.session import checkpoint_root
+from spokeline.sources.snapshots import delete_folder
+
+# Folders of the tables that this process stored and still has.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -27,4 +32,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned, once nothing reads them any more; other tables stay."""
+    for table in tables:
+        path = _folders.pop(table, None)
+        if path is not None:
+            delete_folder(table.sparkSession, path)

@@ -67,6 +67,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    fs, p, _ = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_files(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
     """``(path, is_directory)`` of the entries directly in ``folder`` (no recursion)."""
     fs, p, _ = _fs(spark, folder)
