@@ -157,6 +157,20 @@ def test_recommendations_hit_held_out_orders(spark, sf001):
     assert hits / len(held) >= base / len(held) - 0.01
 
 
+def test_every_customer_gets_ten_products(spark):
+    # Customer 1 bought 30 of 45 products, customer 2 all but four; nobody bought the last four.
+    bought = [(1, p, 1.0) for p in range(30)] + [(2, p, 2.0) for p in range(41)] + [(c, c % 7, 1.0) for c in range(3, 20)]
+    catalog = spark.createDataFrame([(p,) for p in [*range(45), 3, None]], "product_id bigint")
+    table = spark.createDataFrame(bought, "customer_id bigint, product_id bigint, units float")
+    found = {}
+    for r in models.recommend(table, catalog, 10, 7, 0.25).collect():
+        found.setdefault(r.customer_id, {})[r["rank"]] = r.product_id
+    assert {c: sorted(ranks) for c, ranks in found.items()} == {c: list(range(1, 5 if c == 2 else 11)) for c in range(1, 20)}
+    mine = {(c, p) for c, p, _ in bought}
+    assert all(len(set(ranks.values())) == len(ranks) and not {(c, p) for p in ranks.values()} & mine for c, ranks in found.items())
+    assert models.recommend(table.limit(0), catalog, 10, 7, 0.25).count() == 0
+
+
 def test_als_ids_round_trip_both_ways(spark):
     big = 2 ** 40
     for values in ([big + 7, 3, big, -big], [3]):
