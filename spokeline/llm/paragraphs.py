@@ -11,6 +11,7 @@ word, to both ends of the passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from spokeline.llm.batches import pieces
 from spokeline.operators.components import connected_components
-from spokeline.sources.outputs import stored
+from spokeline.sources.outputs import discard, stored
 
 SHINGLE, SIMILARITY = 5, 0.8
 # At similarity 0.8, 999 of 1,000 pairs agree in one of ten bands of three minima.
@@ -162,17 +163,22 @@ def similar_lines(docs: DataFrame, units: DataFrame, doc_id: str, text: str) ->
                                                  names=["unit", "grams"])
 
     sets = stored(texts.mapInArrow(cut, "unit long, grams array<long>").dropDuplicates(["unit"]), "paragraphs")
-    links, found, turn = None, 1, 0
+    near, found, turn = [], 1, 0
     apart = entries.withColumn("class", F.col("unit"))
     while found * FEW > 1:
         hubs = F.array(*[pick(F.struct("unit", "class"), F.xxhash64("unit", F.lit(turn))) for pick in (F.min_by, F.max_by)])
         ends = apart.groupBy("band").agg(hubs.alias("hubs")).select("band", F.explode("hubs").alias("hub"))
         pairs = apart.join(ends, "band").where("class <> hub.class").select("unit", F.col("hub.unit").alias("a")).distinct()
-        near = stored(similar(pairs, sets), "paragraphs")
-        links = near if links is None else links.union(near)
-        apart = stored(still_apart(entries, connected_components(links, "a", "b")), "paragraphs")
-        found, turn = near.count() / max(1, apart.select("unit").distinct().count()), turn + 1
-    return links.union(similar(pairs_apart(apart, sets), sets))
+        near.append(stored(similar(pairs, sets), "paragraphs"))
+        classes = connected_components(reduce(DataFrame.union, near), "a", "b")
+        spent, apart = apart, stored(still_apart(entries, classes), "paragraphs")
+        discard(spent)
+        found, turn = near[-1].count() / max(1, apart.select("unit").distinct().count()), turn + 1
+    grams = stored(apart.select("unit", "class").distinct().join(sets, "unit").select(
+        "unit", "class", F.explode("grams").alias("gram")), "paragraphs")
+    links = stored(reduce(DataFrame.union, near, similar(pairs_apart(grams), sets)), "paragraphs")
+    discard(entries, apart, sets, grams, *near)
+    return links
 
 
 def still_apart(entries: DataFrame, classes: DataFrame) -> DataFrame:
@@ -191,15 +197,13 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return checked.where(F.col("both") >= SIMILARITY * (F.col("all") - F.col("both"))).select("a", F.col("unit").alias("b"))
 
 
-def pairs_apart(apart: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs ``(a, unit)`` of the lines ``apart`` that may be similar and are in different classes.
+def pairs_apart(grams: DataFrame) -> DataFrame:
+    """Pairs ``(a, unit)`` of lines that may be similar and are in different classes, from ``(unit, class, gram)``.
 
     Two similar lines always share one of their rarest word sequences: as many
     as a line can have without the other, and one more.  Lines that are variants
     of one template differ in just these, so they need not be compared.
     """
-    lines = apart.select("unit", "class").distinct()
-    grams = stored(lines.join(sets, "unit").select("unit", "class", F.explode("grams").alias("gram")), "paragraphs")
     known = grams.groupBy("gram").agg(F.count("*").alias("count"), (F.min("class") < F.max("class")).alias("mixed"))
     ordered = grams.join(known, "gram").groupBy("unit", "class").agg(
         F.array_sort(F.collect_list(F.struct("count", "gram", "mixed"))).alias("grams")).withColumn("n", F.size("grams")).withColumn("common", F.size(F.filter("grams", lambda g: g.mixed)))
@@ -297,6 +301,7 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     spots = stored(named.join(several, "class").select(
         "key", "doc_id", "hub", "start", "span", "class", F.struct("start", (F.col("start") + F.col("n")).alias("end"),
                                   (~place.eqNullSafe(F.col("first"))).alias("removed")).alias("spot")), "paragraphs")
+    discard(units, links, classes)
     tied = connected_components(spots.select("doc_id", "hub").distinct(), "doc_id", "hub")
     ends = passage_ends(docs, spots.where("span").select("key", "start", F.col("class").alias("unit")), doc_id, text)
     every = spots.select("doc_id", "spot").unionByName(ends).unionByName(docs.select(F.col(doc_id).alias("doc_id")).distinct(), allowMissingColumns=True)
