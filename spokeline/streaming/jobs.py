@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spokeline.functions.measures import SUM_TYPE, line_revenue
 from spokeline.operators.current import ORDER_COLUMNS, latest_versions
@@ -25,6 +25,7 @@ from spokeline.sources.snapshots import exists, read_latest, write_next
 
 ORDER_SCHEMA = SCHEMAS["store_orders"]
 LINE_SCHEMA = SCHEMAS["order_items"]
+REJECTED_SCHEMA = StructType([*LINE_SCHEMA.fields, StructField("reason", StringType())])
 ALERT_SCHEMA = ("order_id {0}, store_id {1}, order_date date, required_date date, shipped_date date, days_late int, "
                 "alert_time timestamp_ntz").format(*(ORDER_SCHEMA[c].dataType.simpleString() for c in ("order_id", "store_id")))
 HOURLY_SCHEMA = (f"store_id {ORDER_SCHEMA['store_id'].dataType.simpleString()}, window_start timestamp, "
@@ -221,6 +222,6 @@ def stream_order_lines_quarantine(spark: SparkSession, lines_landing: str, produ
     run_available(landing_stream(spark, lines_landing, "order_items", files_per_batch),
                   f"{root}/_checkpoints/quarantine", route)
     clean = stored_batches(spark, f"{root}/clean", LINE_SCHEMA)
-    bad = stored_batches(spark, f"{root}/quarantine", StructType(LINE_SCHEMA.fields).add("reason", "string"))
+    bad = stored_batches(spark, f"{root}/quarantine", REJECTED_SCHEMA)
     return clean.unionByName(bad, allowMissingColumns=True)
 

@@ -1,6 +1,7 @@
 """Streams resume after a stop in the middle of a write and keep one row per key."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -70,3 +71,18 @@ def test_nothing_has_landed_yet(spark, tmp_path):
     assert [r.count() for r in results] == [0, 0, 0, 0]
     land(spark, orders, version(1, 4, 9))
     assert jobs.stream_hourly_store_activity(spark, orders, str(tmp_path / "a")).first().versions == 1
+
+
+def test_quarantine_leaves_the_declared_line_columns_alone(spark, tmp_path):
+    declared = list(SCHEMAS["order_items"].fieldNames())
+    landing = str(tmp_path / "landing")
+    products = spark.createDataFrame([(7,)], "product_id long")
+    line = {"order_id": 1, "item_id": 1, "product_id": 7, "quantity": 2, "list_price": Decimal("5.00"),
+            "discount": Decimal("0.10")}
+    rows = [tuple((line | change)[c] for c in declared) for change in ({}, {"quantity": 0}, {"product_id": 8})]
+    spark.createDataFrame(rows, SCHEMAS["order_items"]).write.parquet(landing)
+    for _ in range(2):
+        labelled = jobs.stream_order_lines_quarantine(spark, landing, products, str(tmp_path / "state"))
+        assert labelled.columns == [*declared, "reason"]
+        assert sorted(str(r.reason) for r in labelled.collect()) == ["None", "non_positive_quantity", "unknown_product"]
+    assert SCHEMAS["order_items"].fieldNames() == declared
