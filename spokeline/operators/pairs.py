@@ -5,9 +5,10 @@ the same product on several lines contributes one row per product; the number
 of pairs of *lines* for two products is the product of their multiplicities.
 
 A basket's items are dealt into blocks of bounded size, and every two blocks
-(and each block with itself) are joined for themselves.  A usual basket is one
-block.  A huge one becomes many pairs of blocks, which Spark spreads over its
-tasks, so no task has to pair all items of a basket.
+(and each block with itself) are paired for themselves.  A usual basket is one
+block.  A huge one becomes many pairs of blocks, so no list of items gets long.
+All of this happens within one partitioning of the lines by basket; only the
+counts per pair are shuffled again.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeline.operators.partitions import spread
+
 # Items of a basket that one task pairs with as many others at a time.
 BLOCK_ITEMS = 128
 
@@ -25,7 +28,7 @@ def basket_items(lines: DataFrame, basket: str = "order_id", item: str = "produc
     The lines are hash-partitioned by basket first: that partitioning also
     satisfies the grouping by (basket, item) and the count per basket.
     """
-    return lines.repartition(basket).groupBy(basket, item).agg(F.count(F.lit(1)).alias("mult"))
+    return spread(lines.select(basket, item), basket).groupBy(basket, item).agg(F.count(F.lit(1)).alias("mult"))
 
 
 def paired_blocks(lines: DataFrame, basket: str = "order_id", item: str = "product_id",
@@ -39,13 +42,29 @@ def paired_blocks(lines: DataFrame, basket: str = "order_id", item: str = "produ
         (F.col("own") > F.col("other")).alias("side"), F.col(item).alias("item"), "mult")
 
 
+def item_pairs(lines: DataFrame, basket: str = "order_id", item: str = "product_id",
+               block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """``(item1, item2, pairs)`` with item1 < item2 once per basket that has both: its pairs of lines of the two."""
+    entry = F.struct("item", "mult")
+    blocks = (paired_blocks(lines, basket, item, block_items).groupBy("basket", "low", "high")
+              .agg(F.collect_list(F.when(~F.col("side"), entry)).alias("a"), F.collect_list(F.when(F.col("side"), entry)).alias("b")))
+    # Within one block, an item is paired with the higher ones only.
+    partners = F.when(F.col("low") < F.col("high"), F.col("b")).otherwise(
+        F.filter("a", lambda y: y["item"] > F.col("x.item")))
+    return (blocks.select("low", "high", "a", "b", F.explode("a").alias("x"))
+            .select("x", F.explode(partners).alias("y"))
+            .select(F.least("x.item", "y.item").alias("item1"), F.greatest("x.item", "y.item").alias("item2"),
+                    (F.col("x.mult") * F.col("y.mult")).alias("pairs")))
+
+
 def line_pair_counts(lines: DataFrame, basket: str = "order_id", item: str = "product_id",
                      block_items: int = BLOCK_ITEMS) -> DataFrame:
     """``(item1, item2, pairs)`` over all pairs of lines of one basket with item1 < item2."""
-    placed = paired_blocks(lines, basket, item, block_items)
-    a = placed.where("NOT side").select("basket", "low", "high", F.col("item").alias("a"), F.col("mult").alias("m1"))
-    b = placed.where("side OR low = high").select("basket", "low", "high", F.col("item").alias("b"), F.col("mult").alias("m2"))
-    # Within one block, each pair meets in both orders.
-    return (a.join(b, ["basket", "low", "high"]).where("low < high OR a < b")
-            .groupBy(F.least("a", "b").alias("item1"), F.greatest("a", "b").alias("item2"))
-            .agg(F.sum(F.col("m1") * F.col("m2")).alias("pairs")))
+    return item_pairs(lines, basket, item, block_items).groupBy("item1", "item2").agg(F.sum("pairs").alias("pairs"))
+
+
+def basket_pair_counts(lines: DataFrame, basket: str = "order_id", item: str = "product_id",
+                       block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """``(item1, item2, together)``: baskets that hold both items, for item1 < item2."""
+    return (item_pairs(lines, basket, item, block_items).groupBy("item1", "item2")
+            .agg(F.count(F.lit(1)).alias("together")))

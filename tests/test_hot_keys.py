@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from spokeline.operators.pairs import BLOCK_ITEMS, line_pair_counts, paired_blocks
+from spokeline.operators.partitions import spread
 from spokeline.plans import customers, steps
 
 
@@ -33,3 +34,15 @@ def test_distinct_counts_do_not_multiply_lines(spark, sf001):
 def test_the_outer_join_of_lines_can_be_split(spark, sf001):
     plan = _plan(steps.join_left_outer(spark, sf001))
     assert "Join Inner" in plan and "LeftOuter" not in plan
+
+
+def test_partitions_keep_their_size_when_a_table_grows(spark):
+    sizes = {n: spread(spark.range(n), "id", rows_per_task=100).rdd.glom().map(len).collect() for n in (2000, 10000)}
+    assert {n: len(parts) for n, parts in sizes.items()} == {2000: 20, 10000: 100}
+    assert max(sizes[10000]) < 200
+
+
+def test_pairs_shuffle_lines_only_once(spark):
+    lines = spark.range(100).selectExpr("id % 10 AS order_id", "id AS product_id")
+    plan = line_pair_counts(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the lines, and the counts per pair
