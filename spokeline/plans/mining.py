@@ -1,10 +1,10 @@
-"""Frequent product sets and association rules with Spark ML's parallel FP-growth.
+"""Frequent product sets and association rules.
 
-FP-growth never lists every pair of a basket: items below the support
-threshold are dropped first and each frequent item's conditional baskets are
-mined on one partition, so work follows the frequent patterns, not the
-square of basket sizes.  A basket is one order's distinct products, so its
-size is bounded by the lines of that order.
+Sets of any size are mined with Spark ML's parallel FP-growth, for a threshold
+that is a share of all orders.  Rules need pairs only, and their threshold is a
+fixed number of orders: in a long history nearly every set of products reaches
+it, so the pairs are counted directly instead of mining larger sets too.  A
+basket is one order's distinct products.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.operators.pairs import basket_pair_counts
 from spokeline.sources.tables import open_tables
 
 
@@ -54,17 +55,13 @@ def product_association_rules(spark: SparkSession, folder: str, min_orders: int
 
     Both directions of every frequent pair are listed.
     """
-    t = open_tables(spark, folder)
-    b = baskets(t.order_items)
-    n = b.count()
-    sets = _frequent(b, min_orders, n)
-    singles = (sets.where(F.size("items") == 1)
-               .select(F.col("items")[0].alias("product"), F.col("freq").alias("orders")))
-    pairs = sets.where(F.size("items") == 2).select(F.col("items")[0].alias("x"), F.col("items")[1].alias("y"),
-                                                   F.col("freq").alias("together"))
-    both = (pairs.select(F.col("x").alias("product_a"), F.col("y").alias("product_b"), "together")
-            .unionByName(pairs.select(F.col("y").alias("product_a"), F.col("x").alias("product_b"), "together"))
-            .where(F.col("together") >= min_orders))
+    lines = open_tables(spark, folder).order_items.select("order_id", "product_id")
+    n = lines.select("order_id").distinct().count()
+    singles = lines.distinct().groupBy(F.col("product_id").alias("product")).agg(F.count(F.lit(1)).alias("orders"))
+    pairs = basket_pair_counts(lines).where(F.col("together") >= min_orders)
+    both = pairs.select(F.explode(F.array(F.struct(F.col("item1").alias("product_a"), F.col("item2").alias("product_b")),
+                                          F.struct(F.col("item2").alias("product_a"), F.col("item1").alias("product_b"))))
+                        .alias("rule"), "together").select("rule.*", "together")
     sa = singles.select(F.col("product").alias("product_a"), F.col("orders").alias("orders_a"))
     sb = singles.select(F.col("product").alias("product_b"), F.col("orders").alias("orders_b"))
     total = F.lit(float(n))

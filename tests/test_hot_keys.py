@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from spokeline.operators.pairs import BLOCK_ITEMS, line_pair_counts, paired_blocks
 from spokeline.operators.partitions import spread
-from spokeline.plans import customers, steps
+from spokeline.plans import customers, mining, steps
+from spokeline.sources.tables import RetailTables
 
 
 def test_a_huge_order_is_paired_in_many_small_blocks(spark):
@@ -46,3 +47,13 @@ def test_pairs_shuffle_lines_only_once(spark):
     lines = spark.range(100).selectExpr("id % 10 AS order_id", "id AS product_id")
     plan = line_pair_counts(lines)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2  # the lines, and the counts per pair
+
+
+def test_rules_of_products_that_are_always_bought_together(spark):
+    # 40 products in each of 20 orders: 780 pairs reach the threshold, but also 2**40 larger sets.
+    lines = spark.range(20).crossJoin(spark.range(40).toDF("product_id")).withColumnRenamed("id", "order_id")
+    tables = RetailTables(spark, frames={"order_items": lines.union(lines)})
+    rules = mining.product_association_rules(spark, tables)
+    assert rules.count() == 40 * 39
+    assert rules.distinct().select("together", "orders_a", "orders_b", "support", "confidence", "lift").distinct().collect() == [
+        (20, 20, 20, 1.0, 1.0, 1.0)]
