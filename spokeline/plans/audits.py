@@ -34,22 +34,12 @@ REFERENCES = (
 )
 
 
-def _reference_check(t: RetailTables, child: str, col: str, parent: str, pcol: str) -> tuple[DataFrame, DataFrame]:
-    """(one summary row, the missing key values) for one reference."""
-    per_value = t.table(child).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    parent_keys = t.table(parent).select(F.col(pcol).alias("value")).distinct()
-    missing = per_value.where(F.col("value").isNotNull()).join(parent_keys, "value", "left_anti")
-    totals = per_value.agg(F.sum("n").alias("rows_checked"),
-                           F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_refs"))
-    miss = missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("missing_refs"),
-                       F.count(F.lit(1)).alias("missing_distinct"))
-    name = F.lit(f"{child}.{col}").alias("reference")
-    zero = F.lit(0).cast("bigint")
-    summary = (totals.select(name, "rows_checked", "null_refs", zero.alias("missing_refs"),
-                             zero.alias("missing_distinct"))
-               .unionByName(miss.select(name, zero.alias("rows_checked"), zero.alias("null_refs"),
-                                        "missing_refs", "missing_distinct")))
-    return summary, missing.select("value")
+def _broken_references(t: RetailTables, child: str, col: str, parent: str, pcol: str) -> DataFrame:
+    """Rows of ``child`` whose value in ``col`` is NULL or stands in no row of ``parent``.
+
+    One join against the parent's keys: the child is not shuffled when they are few enough to be sent to all tasks.
+    """
+    return t.table(child).join(t.table(parent).select(F.col(pcol).alias(col)), col, "left_anti")
 
 
 def referential_integrity_report(spark: SparkSession, folder: str, quarantine_dir: str | None = None,
@@ -57,8 +47,8 @@ def referential_integrity_report(spark: SparkSession, folder: str, quarantine_di
     """Rows whose reference points at nothing, for every foreign key among the retail tables.
 
     The offending rows of each reference (NULL or unknown value) are written
-    to ``quarantine_dir/<table>.<column>`` as Parquet; by default a fresh run
-    folder under the shared checkpoint root.  The quarantine writes are
+    to ``quarantine_dir/<table>.<column>`` as Parquet, and counted there; by
+    default a fresh run folder under the shared checkpoint root.  The quarantine writes are
     independent jobs; up to ``concurrent_jobs`` run at once.
     """
     t = open_tables(spark, folder)
@@ -68,11 +58,16 @@ def referential_integrity_report(spark: SparkSession, folder: str, quarantine_di
 
     def check(reference: tuple[str, str, str, str]) -> DataFrame:
         child, col, parent, pcol = reference
-        summary, missing = _reference_check(t, child, col, parent, pcol)
-        bad = t.table(child).join(missing.withColumnRenamed("value", col), col, "left_semi")
-        bad = bad.unionByName(t.table(child).where(F.col(col).isNull()))
-        bad.write.mode("overwrite").parquet(f"{out}/{child}.{col}")
-        return summary
+        path = f"{out}/{child}.{col}"
+        bad = _broken_references(t, child, col, parent, pcol)
+        bad.write.mode("overwrite").parquet(path)
+        name, zero = F.lit(f"{child}.{col}").alias("reference"), F.lit(0).cast("bigint")
+        found = spark.read.schema(bad.schema).parquet(path).agg(
+            (F.count(F.lit(1)) - F.count(col)).alias("null_refs"), F.count(col).alias("missing_refs"),
+            F.count_distinct(col).alias("missing_distinct"))
+        return (t.table(child).agg(F.count(F.lit(1)).alias("rows_checked"))
+                .select(name, "rows_checked", *[zero.alias(c) for c in found.columns])
+                .unionByName(found.select(name, zero.alias("rows_checked"), *found.columns)))
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
         parts = list(pool.map(check, REFERENCES))
@@ -326,22 +321,19 @@ def line_reason(known_order: F.Column | None, known_product: F.Column, repeat: F
 def label_lines(t: RetailTables) -> DataFrame:
     """All order lines with the first rule they break as ``reason``, NULL for accepted lines.
 
-    Of a set of identical lines exactly one is not a 'repeat'.  Which one is
-    decided by a grouped ``min`` of a row id (map-side partial aggregation, so
-    even a set of copies holding a third of all rows is no hot task) and a
-    join on that unique id.
+    Of a set of identical lines exactly one is not a 'repeat'.  Identical lines
+    are counted with partial sums before the shuffle, looked up once, and
+    listed again as often as they were there.
     """
-    lines = t.order_items.withColumn("row_id", F.monotonically_increasing_id())
-    keepers = (lines.groupBy(*LINE_COLUMNS).agg(F.min("row_id").alias("row_id"))
-               .select("row_id", F.lit(True).alias("kept")))
+    lines = t.order_items.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     orders = t.store_orders.select("order_id").distinct().withColumn("order_known", F.lit(True))
     products = t.table("products").select("product_id", F.lit(True).alias("product_known"))
-    return (lines.join(keepers, "row_id", "left")
-            .join(orders, "order_id", "left")
+    return (lines.join(orders, "order_id", "left")
             .join(products, "product_id", "left")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
             .select(*LINE_COLUMNS, line_reason(F.col("order_known").isNotNull(),
                                                F.col("product_known").isNotNull(),
-                                               F.col("kept").isNull()).alias("reason")))
+                                               F.col("copy") > 1).alias("reason")))
 
 
 def order_lines_validate(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:

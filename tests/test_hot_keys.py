@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from spokeline.operators.pairs import BLOCK_ITEMS, line_pair_counts, paired_blocks
 from spokeline.operators.partitions import spread
-from spokeline.plans import customers, mining, steps
+from spokeline.plans import audits, customers, mining, steps
 from spokeline.sources.tables import RetailTables
 
 
@@ -57,3 +57,24 @@ def test_rules_of_products_that_are_always_bought_together(spark):
     assert rules.count() == 40 * 39
     assert rules.distinct().select("together", "orders_a", "orders_b", "support", "confidence", "lift").distinct().collect() == [
         (20, 20, 20, 1.0, 1.0, 1.0)]
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_rows_with_broken_references_are_not_shuffled_for_a_small_parent(spark):
+    lines = spark.createDataFrame([(1, 1), (2, 5), (3, None)], "order_id long, product_id long")
+    tables = RetailTables(spark, frames={"order_items": lines, "products": spark.range(1, 3).toDF("product_id")})
+    bad = audits._broken_references(tables, "order_items", "product_id", "products", "product_id")
+    assert sorted(r.order_id for r in bad.collect()) == [2, 3] and _shuffles(bad) == 0
+
+
+def test_lines_are_labelled_in_three_shuffles(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Equal lines, their orders and their products; and the two other tables.
+        assert _shuffles(audits.label_lines(RetailTables(spark, sf001))) == 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
