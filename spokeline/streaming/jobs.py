@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from spokeline.functions.measures import SUM_TYPE, line_revenue
 from spokeline.operators.current import ORDER_COLUMNS, latest_versions
+from spokeline.operators.partitions import spread
 from spokeline.plans.audits import LINE_COLUMNS, line_reason
 from spokeline.schema import SCHEMAS
 from spokeline.sources.snapshots import exists, read_latest, write_next
@@ -80,13 +81,13 @@ def stream_orders_current(spark: SparkSession, landing: str, state_dir: str,
     versions, table = f"{root}/order_versions", f"{root}/current_orders"
 
     def keep_newest(batch: DataFrame, batch_id: int) -> None:
-        (latest_versions(batch, "order_id", "updated_at", ORDER_COLUMNS)
+        (latest_versions(spread(batch, "order_id"), "order_id", "updated_at", ORDER_COLUMNS)
          .write.mode("overwrite").parquet(f"{versions}/batch={batch_id}"))
 
     run_available(landing_stream(spark, landing, "store_orders", files_per_batch),
                   f"{root}/_checkpoints/orders", keep_newest)
     stored = stored_batches(spark, versions, ORDER_SCHEMA)
-    write_next(latest_versions(stored, "order_id", "updated_at", ORDER_COLUMNS), table)
+    write_next(latest_versions(spread(stored, "order_id"), "order_id", "updated_at", ORDER_COLUMNS), table)
     return read_latest(spark, table, ORDER_SCHEMA)
 
 
@@ -172,7 +173,8 @@ def stream_daily_product_units(spark: SparkSession, orders_landing: str, lines_l
     """
     current, lines = _ingest_orders_and_lines(spark, orders_landing, lines_landing, state_dir.rstrip("/"),
                                               files_per_batch)
-    return (lines.join(current.select("order_id", "order_date"), "order_id")
+    return (spread(lines.select("order_id", "product_id", "quantity"), "order_id")
+            .join(current.select("order_id", "order_date"), "order_id")
             .groupBy("product_id", "order_date")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units")))
 
@@ -188,7 +190,7 @@ def stream_customer_spend(spark: SparkSession, orders_landing: str, lines_landin
     """
     root = state_dir.rstrip("/")
     current, lines = _ingest_orders_and_lines(spark, orders_landing, lines_landing, root, files_per_batch)
-    per_order = (lines.groupBy("order_id").agg(F.sum(line_revenue()).alias("spend"))
+    per_order = (spread(lines, "order_id").groupBy("order_id").agg(F.sum(line_revenue()).alias("spend"))
                  .join(current.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id"),
                        "order_id"))
     totals = per_order.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"),

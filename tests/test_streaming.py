@@ -86,3 +86,16 @@ def test_quarantine_leaves_the_declared_line_columns_alone(spark, tmp_path):
         assert labelled.columns == [*declared, "reason"]
         assert sorted(str(r.reason) for r in labelled.collect()) == ["None", "non_positive_quantity", "unknown_product"]
     assert SCHEMAS["order_items"].fieldNames() == declared
+
+
+def test_versions_are_dealt_by_order_before_they_are_reduced(spark, tmp_path, monkeypatch):
+    reduced, latest = [], jobs.latest_versions
+
+    def watch(versions, *args):
+        reduced.append(versions.rdd.getNumPartitions())
+        return latest(versions, *args)
+
+    monkeypatch.setattr(jobs, "latest_versions", watch)
+    land(spark, str(tmp_path / "landing"), version(1, 4, 9), version(2, 0, 9))
+    assert jobs.stream_orders_current(spark, str(tmp_path / "landing"), str(tmp_path / "state")).count() == 2
+    assert reduced and min(reduced) == spark.sparkContext.defaultParallelism
