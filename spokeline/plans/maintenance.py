@@ -75,8 +75,7 @@ def update_daily_store_revenue(spark: SparkSession, state_dir: str, batch_id: st
             .unionByName(current.join(affected, "order_id", "left_semi").select("store_id", "order_date"))
             .distinct())
     orders_on_keys = current.join(keys, ["store_id", "order_date"], "left_semi")
-    fresh = daily_revenue_of(orders_on_keys, lines.join(orders_on_keys.select("order_id"), "order_id", "left_semi"),
-                             stores)
+    fresh = daily_revenue_of(orders_on_keys, lines, stores)
     old = read_latest(spark, f"{root}/daily")
     table = fresh if old is None else old.join(keys, ["store_id", "order_date"], "left_anti").unionByName(fresh)
     write_next(table, f"{root}/daily")
