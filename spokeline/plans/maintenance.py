@@ -13,26 +13,43 @@ from pyspark.sql import functions as F
 from spokeline.functions.measures import SUM_TYPE, line_revenue
 from spokeline.operators.current import ORDER_COLUMNS, latest_versions
 from spokeline.schema import SCHEMAS
-from spokeline.sources.snapshots import exists, read_latest, write_next
+from spokeline.sources.snapshots import committed_versions, exists, read_latest, write_next
 
 ORDER_SCHEMA = SCHEMAS["store_orders"]
 LINE_SCHEMA = SCHEMAS["order_items"]
 
 
-def merge_order_versions(spark: SparkSession, table_root: str, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of order versions into the current-orders table at ``table_root``.
+def merge_order_versions(spark: SparkSession, table_root: str, batch: DataFrame, fold_at: float = 0.0) -> DataFrame:
+    """Upsert a batch of order versions into the current-orders table at ``table_root``; the orders after it.
 
     Per order_id the version with the greatest updated_at wins; exact repeats
-    collapse; an older version never replaces a newer one.  The merge is one
-    grouped reduction of (current table + batch), written as the next
-    snapshot, so it is idempotent and order-independent.
+    collapse; an older version never replaces a newer one.  So a merge is
+    idempotent and the order of merges doesn't matter.
+
+    By default each merge writes the whole table as its next snapshot.  With
+    ``fold_at``, a batch's newest versions are stored beside the table, and
+    folded into it once there are ``fold_at`` times as many as it has orders.
+    Many small batches then don't rewrite a large table each.  A merge with
+    the default folds in whatever is left.
     """
-    current = read_latest(spark, table_root, ORDER_SCHEMA)
+    root = table_root.rstrip("/")
+    table = read_latest(spark, root, ORDER_SCHEMA)
+    changes = f"{root}/changes/since={max(committed_versions(spark, root), default=-1)}"
     rows = batch.select(*ORDER_COLUMNS)
-    if current is not None:
-        rows = current.select(*ORDER_COLUMNS).unionByName(rows)
-    write_next(latest_versions(rows, "order_id", "updated_at", ORDER_COLUMNS), table_root)
-    return read_latest(spark, table_root, ORDER_SCHEMA)
+    if fold_at:
+        write_next(latest_versions(rows, "order_id", "updated_at", ORDER_COLUMNS), changes)
+    stored = [f"{changes}/v={v}" for v in committed_versions(spark, changes)]
+    if stored:
+        waiting = spark.read.schema(ORDER_SCHEMA).parquet(*stored)
+        rows = waiting if fold_at else waiting.unionByName(rows)
+    small = bool(fold_at) and table is not None and rows.count() < fold_at * table.count()
+    if table is not None:
+        rows = table.select(*ORDER_COLUMNS).unionByName(rows)
+    merged = latest_versions(rows, "order_id", "updated_at", ORDER_COLUMNS)
+    if small:
+        return merged
+    write_next(merged, root)
+    return read_latest(spark, root, ORDER_SCHEMA)
 
 
 def daily_revenue_of(orders: DataFrame, lines: DataFrame, stores: DataFrame) -> DataFrame:
