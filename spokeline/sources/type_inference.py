@@ -33,12 +33,27 @@ class ColumnSummary:
     null_count: int
 
 
-def _fits(value: Column, data_type: str) -> Column:
-    # \z, since $ also matches before a line break at the end.
-    form = value.rlike(f"^{FORMS[data_type]}\\z")
-    if data_type == "double":
-        return form & (F.length(F.translate(value, "-.", "")) <= DOUBLE_DIGITS)
-    return form & value.try_cast(data_type).isNotNull()
+def _ruled_out(value: Column) -> Column:
+    """The types that ``value`` doesn't fit, as bits in the order of ``FORMS``.
+
+    A value has the first form that matches, so most are matched once or
+    twice.  Only a whole number can fit two types.
+    """
+    bits = {t: 1 << i for i, t in enumerate(FORMS)}
+
+    # A number has at most one sign and one point.
+    digits = F.length(value) - value.startswith("-").cast("int") - value.contains(".").cast("int")
+
+    def fits(data_type: str) -> Column:
+        exact = digits <= DOUBLE_DIGITS if data_type == "double" else value.try_cast(data_type).isNotNull()
+        return F.when(exact, bits[data_type]).otherwise(0)
+
+    out = F.lit(sum(bits.values()))
+    for t in reversed(FORMS):
+        found = fits("bigint") + fits("double") if t == "bigint" else fits(t)
+        # \z, since $ also matches before a line break at the end.
+        out = F.when(value.rlike(f"^{FORMS[t]}\\z"), sum(bits.values()) - found).otherwise(out)
+    return out
 
 
 def summarise_columns(raw: DataFrame) -> list[ColumnSummary]:
@@ -51,8 +66,7 @@ def summarise_columns(raw: DataFrame) -> list[ColumnSummary]:
     empty text.  Nulls rule out nothing; a column of nulls is text.
     """
     columns = [F.col(f"`{c.replace('`', '``')}`") for c in raw.columns]
-    ruled_out = [F.bit_or(sum((F.when(_fits(c, t), 0).otherwise(1 << i) for i, t in enumerate(FORMS)), F.lit(0)) * F.when(c.isNotNull(), 1))
-                 for c in columns]
+    ruled_out = [F.bit_or(F.when(c.isNotNull(), _ruled_out(c))) for c in columns]
     rows, *found = raw.agg(F.count(F.lit(1)), *ruled_out, *[F.count(c) for c in columns]).first()
     out = []
     for i, name in enumerate(raw.columns):
