@@ -97,6 +97,19 @@ def test_repeated_strings_are_removed_exactly(docs):
         assert found[i].kept == bytes(b for k, b in enumerate(body) if k not in gone)
 
 
+def test_texts_are_shuffled_once_to_remove_repeats(spark, docs, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = repeated_text.remove_repeats(docs)
+        found.collect()
+        found.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_backoff_matches_a_direct_computation(spark):
     train = ["a b a b c", "a c b", "b a", "a b", "c c a b", None, ""]
     held = ["a unseen b", "c b c", "new new", None]
