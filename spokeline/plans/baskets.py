@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.operators.pairs import line_pair_counts
-from spokeline.plans.common import CURRENT_ORDERS_SQL, orders_now
+from spokeline.plans.common import CURRENT_ORDERS_SQL, orders_now, product_pairs
 from spokeline.sources.tables import RetailTables, open_tables
 
 
@@ -53,11 +52,10 @@ GROUP BY c.category_name
 
 
 def _named_pairs(t: RetailTables) -> DataFrame:
-    pairs = line_pair_counts(t.order_items.select("order_id", "product_id"))
     names = t.table("products").select("product_id", "product_name")
     n1 = names.select(F.col("product_id").alias("item1"), F.col("product_name").alias("product1"))
     n2 = names.select(F.col("product_id").alias("item2"), F.col("product_name").alias("product2"))
-    return pairs.join(n1, "item1").join(n2, "item2")
+    return product_pairs(t).join(n1, "item1").join(n2, "item2")
 
 
 def product_pairs_by_id(spark: SparkSession, folder: str) -> DataFrame:

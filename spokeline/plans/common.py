@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.measures import SUM_TYPE, line_revenue
 from spokeline.operators.current import current_orders
+from spokeline.operators.pairs import line_pair_counts
 from spokeline.sources.tables import RetailTables
 
 
@@ -34,6 +35,8 @@ def order_line_totals(t: RetailTables) -> DataFrame:
     small; both sides are hash-partitioned by order_id, so the join reuses the
     aggregate's partitioning.
     """
+    if "order_line_totals" in t.shared:
+        return t.shared["order_line_totals"]
     return t.order_items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
@@ -49,6 +52,8 @@ def customer_totals(t: RetailTables) -> DataFrame:
     them, and rows are summed per customer and product before they are
     counted per customer.
     """
+    if "customer_totals" in t.shared:
+        return t.shared["customer_totals"]
     per_order = t.order_items.groupBy("order_id").agg(
         F.collect_set("product_id").alias("products"), F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue"))
     rows = (per_order.join(orders_now(t, "customer_id", "order_date"), "order_id")
@@ -66,6 +71,13 @@ def customer_totals(t: RetailTables) -> DataFrame:
         F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"))
 
 
+def product_pairs(t: RetailTables) -> DataFrame:
+    """``(item1, item2, pairs)``: pairs of lines of one order, for item1 < item2."""
+    if "product_pairs" in t.shared:
+        return t.shared["product_pairs"]
+    return line_pair_counts(t.order_items.select("order_id", "product_id"))
+
+
 def known_customers(t: RetailTables, counts: DataFrame) -> DataFrame:
     """Keep rows of ``counts`` whose customer_id has a customers row."""
     return counts.join(t.customers.select("customer_id"), "customer_id", "left_semi")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from spokeline.plans import baskets, customers, inventory, products, quality, staff, stores, trends
 from spokeline.operators.current import current_orders
-from spokeline.sources.outputs import run_folder
+from spokeline.plans.common import customer_totals, order_line_totals, product_pairs
+from spokeline.sources.outputs import discard, run_folder, stored
 from spokeline.sources.tables import DIMENSIONS, open_tables
 
 
@@ -55,7 +56,9 @@ def analysis_results_export(spark: SparkSession, folder: str, output_dir: str |
     The snapshot is opened once for all analyses, and its current orders
     (latest version per order_id) are collapsed once and written as the
     ``current_orders`` table, which every analysis then reads instead of
-    shuffling all order versions again.  The analyses are independent Spark
+    shuffling all order versions again.  So are the totals per order and per
+    customer and the counts of product pairs, which several analyses start
+    from.  The analyses are independent Spark
     jobs; up to ``concurrent_jobs`` of them are submitted at once from driver
     threads so that small jobs share the executors instead of leaving them
     idle one after another.  Each write is retried by Spark on its own when an
@@ -76,8 +79,14 @@ def analysis_results_export(spark: SparkSession, folder: str, output_dir: str |
         analyses[name](spark, t).write.mode("overwrite").parquet(f"{out}/{name}")
         return name
 
+    makers = {"order_line_totals": order_line_totals, "customer_totals": customer_totals, "product_pairs": product_pairs}
     with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        made = list(pool.map(lambda make: stored(make(t), "analysis_results_export"), makers.values()))
+        t.shared = dict(zip(makers, made, strict=True))
         written = ["current_orders", *pool.map(write, analyses)]
+    # The view of the customer report goes on reading the customer totals.
+    discard(*[table for name, table in t.shared.items() if name != "customer_totals"])
+    t.shared = {}
     parts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), F.lit(f"{out}/{name}").alias("path"), "row_count")
              for name in written]

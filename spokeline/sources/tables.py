@@ -32,6 +32,9 @@ class RetailTables:
     # Current orders already collapsed to one row per order_id (all columns),
     # e.g. written once for many analyses; None means collapse on demand.
     current: DataFrame | None = None
+    # Relations that several analyses need (see ``plans/common``), already made
+    # from these tables; those that are missing are computed on demand.
+    shared: dict[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         if name not in self.frames:

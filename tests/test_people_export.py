@@ -5,7 +5,7 @@ import unicodedata
 
 from pyspark.sql import functions as F
 
-from spokeline.plans import export, people
+from spokeline.plans import common, customers, export, people
 from tests.oracle import duck_rows
 
 
@@ -64,3 +64,11 @@ def test_export_writes_each_analysis(spark, sf001, tmp_path):
         written = _rounded(spark.read.parquet(str(tmp_path / name)))
         direct = _rounded(fn(spark, sf001))
         assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0, name
+
+
+def test_export_counts_product_pairs_once(spark, sf001, tmp_path, monkeypatch):
+    calls, count = [], common.line_pair_counts
+    monkeypatch.setattr(common, "line_pair_counts", lambda lines: calls.append(lines) or count(lines))
+    export.analysis_results_export(spark, sf001, str(tmp_path), as_of=dt.date(2019, 6, 30))
+    assert len(calls) == 1
+    assert spark.table(customers.REPORT_VIEW).count() == spark.read.parquet(str(tmp_path / "customer_report")).count()
