@@ -163,6 +163,17 @@ def test_a_chunk_sends_each_word_pair_once(spark):
     assert sum(len(r.word) for r in rows) == 8 * 4  # start-a, a-b, b-a and b-end
 
 
+def test_pairs_of_frequent_words_take_little_room(spark):
+    text = " ".join(f"w{i * j % 997}" for i in range(1, 60) for j in range(1, 200))
+    table = spark.createDataFrame([(1, text, True)], "doc_id long, text string, learn boolean")
+    words = katz.Words(katz.word_counts(table, "text"))
+    rows = katz.chunk_pairs(table, "doc_id", "text", "learn", words, 2).where("bucket >= 0").collect()
+    pairs = sum(len(r.word) // 8 for r in rows)
+    assert pairs > 5000 and sum(len(r.history) + len(r.rare) + len(r.n) for r in rows) < 4 * pairs
+    for values in (np.arange(300, dtype=np.uint32) * 999, np.empty(0, np.int64)):
+        assert np.array_equal(katz.unpacked(katz.packed(values), values.dtype), values)
+
+
 def test_simhash_components_match_brute_force(docs):
     prints = [simhash.fingerprint((t or "").encode(), 3) for t in TEXTS]
     group = list(range(len(TEXTS)))

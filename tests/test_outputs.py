@@ -1,8 +1,10 @@
+import glob
 import os
+import time
 
 from spokeline.operators.components import connected_components
 from spokeline.session import checkpoint_root
-from spokeline.sources.outputs import discard, stored
+from spokeline.sources.outputs import FREE_SHUFFLES, discard, stored
 
 
 def _tables(spark, job):
@@ -27,3 +29,17 @@ def test_components_leave_one_table(spark):
     found = connected_components(chain, "a", "b")
     assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(41)}
     assert len(_tables(spark, "components") - before) == 1
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files():
+        return {f for folder in folders for f in glob.glob(f"{folder}/*/shuffle_*.data")}
+
+    before, setting = files(), spark.conf.get(FREE_SHUFFLES)
+    assert stored(spark.range(1000).repartition(3, "id"), "numbers").count() == 1000
+    until = time.time() + 20
+    while (left := [f for f in files() - before if os.path.getsize(f) > 1000]) and time.time() < until:
+        time.sleep(0.2)
+    assert not left and spark.conf.get(FREE_SHUFFLES) == setting
